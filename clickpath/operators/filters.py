@@ -94,30 +94,36 @@ def _segment_condition_cols() -> Column:
     return cond
 
 
-def task_users(users: DataFrame, tasks: DataFrame, use_segment: bool = True) -> DataFrame:
+def task_users(users: DataFrame, tasks: DataFrame, use_segment: bool = True,
+               carry: Sequence[str] = ()) -> DataFrame:
     """(user_id, task_id, start_time, end_time, page_flow) for every user a task selects.
 
+    ``carry`` names user columns (such as ``city``) to keep on each pair.
+
     ``tasks`` holds parsed parameters (see parse_task_params) and is small by
     nature; it is broadcast and joined to the user dimension only.
     """
+    if carry and "user_id" in carry:
+        raise ValueError("user_id is always kept")
     task_cols = tasks.select("task_id", "ages", "genders", "professionals", "cities",
                              "start_time", "end_time", "page_flow")
     cond = _segment_condition_cols() if use_segment else F.lit(True)
-    joined = users.select("user_id", "age", "sex", "professional", "city").join(
+    user_cols = ["user_id", "age", "sex", "professional", "city"]
+    joined = users.select(*user_cols, *[c for c in carry if c not in user_cols]).join(
         F.broadcast(task_cols), on=cond, how="inner")
-    return joined.select("user_id", "task_id", "start_time", "end_time", "page_flow")
+    return joined.select("user_id", "task_id", "start_time", "end_time", "page_flow", *carry)
 
 
 def filter_by_tasks(actions: DataFrame, users: DataFrame, tasks: DataFrame,
-                    use_segment: bool = True) -> DataFrame:
+                    use_segment: bool = True, carry: Sequence[str] = ()) -> DataFrame:
     """Actions selected by each task, tagged with ``task_id``.
 
     Equi-join of actions to the task-user pairs on ``user_id`` (AQE splits a
     hot user's partition), then each task's time bounds as a row predicate.
     The output also carries the task's ``page_flow`` for the funnel.
     """
-    pairs = task_users(users, tasks, use_segment)
+    pairs = task_users(users, tasks, use_segment, carry)
     joined = actions.join(pairs, "user_id", "inner")
     kept = joined.where(time_range_condition_cols(F.col("action_time"), F.col("start_time"),
                                                   F.col("end_time")))
-    return kept.select("task_id", *actions.columns, "page_flow")
+    return kept.select("task_id", *actions.columns, "page_flow", *carry)
