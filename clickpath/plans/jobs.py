@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clickpath.operators import categories, filters, funnel, products, sampling, sessions
 from clickpath.operators.tasks import load_task
 from clickpath.schemas import DETAIL_COLUMNS, DETAIL_KEY
-from clickpath.session import prepare
+from clickpath.session import prepare, work_dir
 from clickpath.sinks.tables import missing_rows, replace_task_partition
 from clickpath.sources.tables import Tables
 
@@ -112,3 +112,16 @@ def hot_products(spark: SparkSession, folder: str, out_dir: str, task_id: int =
     replace_task_partition(_stamp(top.select(*HOT_PRODUCT_COLUMNS[1:]), task_id),
                            f"{out_dir}/product_area_top3")
     return _read_task(spark, f"{out_dir}/product_area_top3", task_id, HOT_PRODUCT_COLUMNS)
+
+
+def session_analysis_job(spark: SparkSession, folder: str, task_id: int = 1) -> DataFrame:
+    """Session analysis for a task, tables in a fresh run folder; its top categories."""
+    return session_analysis(spark, folder, work_dir(spark, "session_analysis"), task_id)
+
+
+def page_conversion_job(spark: SparkSession, folder: str, task_id: int = 2) -> DataFrame:
+    return page_conversion(spark, folder, work_dir(spark, "page_conversion"), task_id)
+
+
+def hot_products_job(spark: SparkSession, folder: str, task_id: int = 3) -> DataFrame:
+    return hot_products(spark, folder, work_dir(spark, "hot_products"), task_id)

@@ -74,6 +74,13 @@ def _top(actions: DataFrame, k: int = 10) -> DataFrame:
     return categories.top_categories(categories.category_action_counts(actions), k)
 
 
+def segment_top_categories(spark, folder, task_id: int = 1, k: int = 10) -> DataFrame:
+    """The leading categories of the actions a stored task selects."""
+    t = _tables(spark, folder)
+    task = load_task(t.analysis_task, task_id)
+    return _top(filters.filter_by_task(t.user_visit_action, t.user_info, task), k)
+
+
 def top_categories(spark, folder, k: int = 10) -> DataFrame:
     return _top(_tables(spark, folder).user_visit_action, k)
 

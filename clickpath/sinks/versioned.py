@@ -27,7 +27,7 @@ ALL = "all"
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
-                 partition_column: str | None = None, append_only: bool = False):
+                 partition_column: str | F.Column | None = None, append_only: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
@@ -82,7 +82,9 @@ class VersionedTable:
     def part_value(self) -> F.Column:
         if self.partition_column is None:
             return F.lit(ALL)
-        return F.col(self.partition_column).cast("string")
+        if isinstance(self.partition_column, str):
+            return F.col(self.partition_column).cast("string")
+        return self.partition_column.cast("string")
 
     def write(self, df: DataFrame, version: int) -> None:
         """Write ``df`` as ``version``: every partition it holds, in one job.

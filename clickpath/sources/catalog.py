@@ -26,8 +26,7 @@ def register_external_tables(spark: SparkSession, database: str,
     created = []
     for name, (location, schema, fmt) in tables.items():
         if fmt == "delimited":
-            opts = ", ".join(f"'{k}' '{v}'" for k, v in TEXT_OPTIONS.items()
-                             if k in ("sep", "header", "nullValue", "quote", "escape"))
+            opts = ", ".join(f"'{k}' '{v}'" for k, v in TEXT_OPTIONS.items())
             using = f"USING csv OPTIONS ({opts})"
         else:
             using = f"USING {fmt}"

@@ -14,7 +14,8 @@ from clickpath.schemas import PRODUCT_INFO, USER_INFO
 
 TEXT_OPTIONS = {"sep": "|", "header": "false", "nullValue": "null", "quote": "\u0000",
                 "escape": "\u0000", "mode": "PERMISSIVE", "ignoreLeadingWhiteSpace": "false",
-                "ignoreTrailingWhiteSpace": "false"}
+                "ignoreTrailingWhiteSpace": "false", "dateFormat": "yyyy-MM-dd",
+                "timestampFormat": "yyyy-MM-dd HH:mm:ss"}
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
