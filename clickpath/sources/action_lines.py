@@ -53,13 +53,20 @@ def parse_action_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     ``typed`` carries line_id plus the action columns; ``rejects`` keeps
     line_id, file_name and the raw line of every bad line (empty ones too).
+
+    Each line is split and typed once, inside a one-element ``explode``:
+    Catalyst cannot substitute a generator's output into the filters above
+    it, so the thirteen typed fields are not recomputed for every check.
     """
     body = F.regexp_replace(F.col("line"), "\r$", "")
-    split = lines.select("line_id", "file_name", "line", F.split(body, r"\|", -1).alias("_f"))
+    split = lines.select("line_id", "file_name", "line",
+                         F.explode(F.array(F.split(body, r"\|", -1))).alias("_f"))
     cols, ok = _typed()
-    checked = split.select("line_id", "file_name", "line", *cols, ok.alias("_ok"))
-    typed = checked.where(F.col("_ok")).select("line_id", *ACTION_COLUMNS)
-    rejects = checked.where(~F.col("_ok")).select("line_id", "file_name", "line")
+    checked = split.select("line_id", "file_name", "line",
+                           F.explode(F.array(F.struct(*cols, ok.alias("_ok")))).alias("_p"))
+    typed = checked.where(F.col("_p._ok")).select(
+        "line_id", *[F.col(f"_p.{c}").alias(c) for c in ACTION_COLUMNS])
+    rejects = checked.where(~F.col("_p._ok")).select("line_id", "file_name", "line")
     return typed, rejects
 
 

@@ -10,9 +10,16 @@ from clickpath.schemas import AD_CLICK_COLUMNS
 _INTEGER = r"^-?[0-9]+$"
 
 
+# ASCII white space, as Java's \s: each becomes a plain space before splitting.
+_WHITE_SPACE = "\t\n\r\f\u000b"
+
+
 def _parsed(log: DataFrame) -> DataFrame:
-    trimmed = F.regexp_replace(F.col("line"), r"^\s+|\s+$", "")
-    fields = F.when(trimmed == "", F.array()).otherwise(F.split(trimmed, r"\s+"))
+    # Catalyst substitutes the field array into every check below, so the
+    # split must be cheap: a character translation and a one-character split
+    # (no regular expression), dropping the empty pieces runs of space leave.
+    spaced = F.translate(F.col("line"), _WHITE_SPACE, " " * len(_WHITE_SPACE))
+    fields = F.filter(F.split(spaced, " "), lambda s: s != "")
     return log.select("record_id", "arrival_time", "line", fields.alias("f"))
 
 
