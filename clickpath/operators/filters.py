@@ -9,11 +9,13 @@ then matched by an equi-join on ``user_id``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickpath.functions.timebounds import time_range_condition, time_range_condition_cols
+from clickpath.functions.timebounds import (parse_bound, time_range_condition,
+                                           time_range_condition_cols)
 from clickpath.operators.tasks import TaskParams
 
 # Tasks are a small control table; more than this is treated as a mistake
@@ -22,9 +24,22 @@ MAX_BROADCAST_TASKS = 10000
 
 
 def filter_time_range(actions: DataFrame, start: str | None = None,
-                      end: str | None = None) -> DataFrame:
-    """Keep actions with start <= action_time <= end (date-only end exclusive)."""
-    return actions.where(time_range_condition(F.col("action_time"), start, end))
+                      end: str | None = None, delivery_lag_days: int | None = None) -> DataFrame:
+    """Keep actions with start <= action_time <= end (date-only end exclusive).
+
+    The ``date`` column (the log folder's day) plays no part unless
+    ``delivery_lag_days`` is given: if rows are known to land at most that many
+    days after their action day, the implied bounds on ``date`` are added so
+    that a table partitioned by ``date`` is pruned to the folders in range.
+    """
+    kept = actions.where(time_range_condition(F.col("action_time"), start, end))
+    if delivery_lag_days is not None:
+        if start is not None:
+            kept = kept.where(F.col("date") >= F.lit(parse_bound(start)[0].date()))
+        if end is not None:
+            last = parse_bound(end)[0].date() + timedelta(days=delivery_lag_days)
+            kept = kept.where(F.col("date") <= F.lit(last))
+    return kept
 
 
 def _listed(values: Sequence | None) -> bool:

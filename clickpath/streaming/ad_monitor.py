@@ -197,7 +197,8 @@ class AdMonitor:
 
         # Per-minute trend.
         batch_trend = ads.ad_minute_counts(clean)
-        minute_days = [r[0] for r in batch_trend.select(F.substring("date", 1, 8)).distinct().collect()]
+        # A minute's day (yyyyMMdd) is its click's event date, so no extra job.
+        minute_days = [d.replace("-", "") for d in days]
         stored_trend = self.click_trend.read(as_of=previous, parts=minute_days)
         trend = (batch_trend.join(stored_trend.select(*AD_CLICK_TREND_KEY,
                                                       F.col("click_count").alias("old")),

@@ -260,3 +260,17 @@ def test_segment_conditions(spark):
     kept = filters.filter_user_segment(users, [20, 50], ["female"], ["engineer"], [])
     assert [r.user_id for r in kept.collect()] == [1]
     assert filters.filter_user_segment(users, [], None, None, None).count() == 4
+
+
+def test_delivery_lag_prunes_partitions(spark, scratch):
+    rows = [{"action_time": dt.datetime(2024, 1, d, 12), "date": dt.date(2024, 1, d + lag)}
+            for d in range(1, 9) for lag in (0, 1)]
+    path = f"{scratch}/actions"
+    actions(spark, rows).write.partitionBy("date").parquet(path)
+    table = spark.read.parquet(path)
+    plain = filters.filter_time_range(table, "2024-01-03", "2024-01-06")
+    pruned = filters.filter_time_range(table, "2024-01-03", "2024-01-06", delivery_lag_days=1)
+    assert sorted(map(tuple, plain.select("action_time").collect())) == \
+        sorted(map(tuple, pruned.select("action_time").collect()))
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "(date" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
