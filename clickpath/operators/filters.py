@@ -115,8 +115,9 @@ def task_users(users: DataFrame, tasks: DataFrame, use_segment: bool = True,
 
     ``carry`` names user columns (such as ``city``) to keep on each pair.
 
-    ``tasks`` holds parsed parameters (see parse_task_params) and is small by
-    nature; it is broadcast and joined to the user dimension only.
+    ``tasks`` holds parsed parameters (see parse_task_params). The task table
+    is a small control table; its row count is checked before it is
+    broadcast and joined to the user dimension only.
     """
     if carry and "user_id" in carry:
         raise ValueError("user_id is always kept")

@@ -83,6 +83,25 @@ def ad_click_source(spark: SparkSession, folder: str, pattern: str = "*",
     return reader.parquet(folder)
 
 
+def kafka_ad_click_source(spark: SparkSession, servers: str, topic: str,
+                          options: dict[str, str] | None = None) -> DataFrame:
+    """Stream ad-click records from a Kafka topic, as (record_id, arrival_time, line).
+
+    Needs the Spark Kafka connector on the classpath. The record id combines
+    partition and offset (offsets below 2**40 per partition), and the arrival
+    time is the broker's timestamp.
+    """
+    reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+              .option("subscribe", topic))
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    raw = reader.load()
+    return raw.select(
+        (F.col("partition").cast("long") * F.lit(1 << 40) + F.col("offset")).alias("record_id"),
+        F.col("timestamp").alias("arrival_time"),
+        F.col("value").cast("string").alias("line"))
+
+
 class AdMonitor:
     """The five monitoring tables under ``out_dir``, updated batch by batch."""
 
