@@ -274,3 +274,19 @@ def test_delivery_lag_prunes_partitions(spark, scratch):
         sorted(map(tuple, pruned.select("action_time").collect()))
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "(date" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+
+
+def test_transitions_across_slots(spark):
+    # One long session crossing several time slots, with a tie inside a slot.
+    pages = [1, 2, 2, 3, 1, 4, 5]
+    offsets = [0, 10, 10, 900, 1799, 1800, 5000]
+    rows = [{"session_id": "long", "page_id": p, "action_time": T0 + dt.timedelta(seconds=o)}
+            for p, o in zip(pages, offsets)]
+    rows += [{"session_id": "one", "page_id": 9}]
+    df = actions(spark, rows)
+    for slot in (60, 900, 100000):
+        got = sorted((r.from_page, r.to_page, r.action_time)
+                     for r in funnel.page_transitions(df, slot_seconds=slot).collect())
+        want = sorted((pages[i - 1], pages[i], T0 + dt.timedelta(seconds=offsets[i]))
+                      for i in range(1, len(pages)))
+        assert got == want, slot
