@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clickpath.operators import ads, categories, filters, funnel, products, sampling, sessions
 from clickpath.operators.tasks import load_task, parse_task_params
 
-from clickpath.session import prepare
+from clickpath.session import materialize, prepare
 from clickpath.sources.ad_lines import parse_ad_clicks
 from clickpath.sources.tables import Tables
 
@@ -231,6 +231,8 @@ def ad_minute_counts(spark, folder) -> DataFrame:
 
 
 def ad_trend_last_hour(spark, folder, span_minutes: int = ads.DEFAULT_TREND_SPAN_MINUTES) -> DataFrame:
-    return ads.trend_last_span(ad_minute_counts(spark, folder), span_minutes)
+    # The minute table is read twice (newest minute, then the span), so it is
+    # materialised once rather than recomputed from the raw log.
+    return ads.trend_last_span(materialize(ad_minute_counts(spark, folder)), span_minutes)
 
 

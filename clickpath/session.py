@@ -50,3 +50,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's tables under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/clickpath/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute a small, reused intermediate once and cut its lineage.
+
+    A reliable checkpoint under the shared checkpoint folder: later plans
+    (and scalar subqueries over it) read the written rows instead of
+    recomputing them from the big inputs, and survive the loss of executors.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

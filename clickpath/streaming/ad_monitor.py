@@ -172,7 +172,7 @@ class AdMonitor:
             "base", F.coalesce("base", F.lit(0)))
         w = (Window.partitionBy(*AD_USER_CLICK_COUNT_KEY).orderBy("lb")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        running = running.withColumn("cum", F.col("base") + F.sum("n").over(w))
+        running = running.withColumn("cum", F.col("base") + F.sum("n").over(w)).persist()
         crossings = (running.where((F.col("cum") > s.threshold) & (F.col("base") <= s.threshold))
                      .groupBy("user_id").agg(F.min("lb").alias("lb")))
         listed_before = self.blacklist.read(as_of=previous)
@@ -185,6 +185,7 @@ class AdMonitor:
         self._write(self.user_counts, "ad_user_click_count",
                     ads.upsert(stored_counts, totals, AD_USER_CLICK_COUNT_KEY), version)
         self._write(self.blacklist, "ad_blacklist", new_listed, version)
+        running.unpersist()
 
         # Clean clicks: drop a click when its user was listed after an earlier batch.
         listed = listed_before.unionByName(new_listed).select(
