@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each report returns.
+"""DuckDB SQL stating the rows each report must return.
 
 The SQL runs over the stored tables registered as views under their names
 and is written independently of the Spark plans (plain joins, windows and

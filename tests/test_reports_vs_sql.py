@@ -1,4 +1,4 @@
-"""Every report with reference SQL gives the same rows as DuckDB over the same tables."""
+"""Every report with expected-row SQL gives the same rows as DuckDB over the same tables."""
 
 import pytest
 

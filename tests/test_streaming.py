@@ -133,3 +133,12 @@ def test_click_stream_equals_batch_parse_across_restart(spark, folder, landed, t
     batch = loads.ingest_ad_click_lines(spark, folder, str(tmp_path / "batch"))
     assert sorted(rows_of_spark(clicks.read())) == sorted(rows_of_spark(batch))
     assert rejects.read().count() == spark.read.parquet(f"{folder}/ad_click_log.parquet").count() - batch.count()
+
+
+def test_monitor_on_odd_rows(spark, tmp_path):
+    odd = data_dir("odd")
+    m = run_ad_monitor(spark, odd, "ad_click_log.parquet", MonitorSettings(), str(tmp_path / "odd"))
+    con = duck(odd)
+    assert_same(m.table("ad_stat"), con, oracle_queries()["stream_geo_ad_counts"])
+    assert_same(m.table("ad_blacklist"), con, oracle_queries()["stream_blacklist_detect"])
+    assert_same(m.table("ad_province_top3"), con, oracle_queries()["stream_province_top_ads"])
