@@ -37,6 +37,11 @@ class VersionedTable:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(
             spark.sparkContext._jsc.hadoopConfiguration())
+        # The listing is read once and then kept up to date by this writer's
+        # own writes, so a long-running stream does not re-list every version
+        # for every read. Tables have a single writer.
+        self._versions: list[int] | None = None
+        self._parts: dict[int, list[str]] = {}
 
     def _names(self, path: str, prefix: str) -> list[str]:
         p = self._Path(path)
@@ -48,9 +53,19 @@ class VersionedTable:
     def _vdir(self, version: int) -> str:
         return f"{self.root}/v={version:012d}"
 
+    def _committed(self, version: int) -> bool:
+        return self._fs.exists(self._Path(f"{self._vdir(version)}/_SUCCESS"))
+
     def committed_versions(self) -> list[int]:
-        return sorted(int(v) for v in self._names(self.root, "v=")
-                      if self._fs.exists(self._Path(f"{self._vdir(int(v))}/_SUCCESS")))
+        if self._versions is None:
+            self._versions = sorted(int(v) for v in self._names(self.root, "v=")
+                                    if self._committed(int(v)))
+        return list(self._versions)
+
+    def _parts_of(self, version: int) -> list[str]:
+        if version not in self._parts:
+            self._parts[version] = self._names(self._vdir(version), "part=")
+        return self._parts[version]
 
     def latest_version(self) -> int:
         return max(self.committed_versions(), default=-1)
@@ -62,7 +77,7 @@ class VersionedTable:
         for v in self.committed_versions():
             if as_of is not None and v > as_of:
                 continue
-            for part in self._names(self._vdir(v), "part="):
+            for part in self._parts_of(v):
                 if wanted is None or part in wanted:
                     chosen.setdefault(part, []).append(v)
         out = []
@@ -95,3 +110,8 @@ class VersionedTable:
         rows = df.select([F.col(f.name) for f in self.schema.fields]).withColumn(
             "part", self.part_value())
         rows.write.mode("overwrite").partitionBy("part").parquet(self._vdir(version))
+        self._parts.pop(version, None)
+        versions = [v for v in self.committed_versions() if v != version]
+        if self._committed(version):
+            versions.append(version)
+        self._versions = sorted(versions)

@@ -65,11 +65,19 @@ class MonitorSettings:
     # earlier batches - delay) are ignored, and their days are never rewritten.
     watermark_seconds: int | None = None
     keep_clean_clicks: bool = False
+    # Per-user counts are stored in (day, user-hash bucket) partitions, so a
+    # batch rewrites only the buckets of the users it saw, not whole days.
+    user_buckets: int = 64
     # Called as after_write(batch_id, table_name) once each table of a batch
     # is committed: a hook for progress reporting and monitoring.
     after_write: Callable[[int, str], None] | None = None
 
 
+def _user_bucket_part(buckets: int) -> F.Column:
+    return F.concat_ws("_", F.col("date").cast("string"),
+                       F.pmod(F.xxhash64(F.col("user_id")), F.lit(buckets)).cast("string"))
+
+
 def ad_click_source(spark: SparkSession, folder: str, pattern: str = "*",
                     files_per_trigger: int | None = None) -> DataFrame:
     """Stream the ad-click records (record_id, arrival_time, line) landing in ``folder``.
@@ -114,7 +122,8 @@ class AdMonitor:
         def table(name, schema, part=None, append_only=False):
             return VersionedTable(spark, f"{self.out_dir}/{name}", schema, part, append_only)
 
-        self.user_counts = table("ad_user_click_count", USER_COUNTS, "date")
+        self.user_counts = table("ad_user_click_count", USER_COUNTS,
+                                 _user_bucket_part(self.settings.user_buckets))
         self.blacklist = table("ad_blacklist", BLACKLIST, None, append_only=True)
         self.ad_stat = table("ad_stat", AD_STAT, "date")
         self.province_top3 = table("ad_province_top3", PROVINCE_TOP3, "date")
@@ -160,13 +169,14 @@ class AdMonitor:
 
     def _process_clicks(self, clicks: DataFrame, version: int, previous: int) -> None:
         s = self.settings
-        days = [r[0] for r in clicks.select(F.col("date").cast("string")).distinct().collect()]
+        user_parts = [r[0] for r in clicks.select(self.user_counts.part_value()).distinct().collect()]
+        days = sorted({p.rsplit("_", 1)[0] for p in user_parts})
 
         # Running user counts, cumulated over the logical batches of this
         # micro-batch on top of the stored totals.
         per_batch = (clicks.groupBy(*AD_USER_CLICK_COUNT_KEY, "lb")
                      .agg(F.count(F.lit(1)).alias("n")))
-        stored_counts = self.user_counts.read(as_of=previous, parts=days)
+        stored_counts = self.user_counts.read(as_of=previous, parts=user_parts)
         base = stored_counts.withColumnRenamed("click_count", "base")
         running = per_batch.join(base, AD_USER_CLICK_COUNT_KEY, "left").withColumn(
             "base", F.coalesce("base", F.lit(0)))
