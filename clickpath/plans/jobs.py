@@ -80,11 +80,15 @@ def page_conversion(spark: SparkSession, folder: str, out_dir: str, task_id: int
     """Write the task's conversion report (t_page_convert_rate) and return it.
 
     Actions of known users within the task's time bounds; demographic
-    parameters play no part. Flows of fewer than two pages are rejected.
+    parameters play no part. A flow of fewer than two pages is rejected: no
+    row is computed or written.
     """
     prepare(spark)
     t = Tables(spark, folder)
     task = load_task(t.analysis_task, task_id)
+    if len(task.page_flow or []) < 2:
+        # Rejected: a flow needs an entry page and at least one hop.
+        return spark.createDataFrame([], "task_id int, convert_rate string")
     flow = funnel.validate_flow(task.page_flow)
     in_range = filters.filter_time_range(t.user_visit_action, task.start_time, task.end_time)
     rows = filters.filter_flow_pages(in_range, t.user_info, flow)

@@ -290,3 +290,12 @@ def test_transitions_across_slots(spark):
         want = sorted((pages[i - 1], pages[i], T0 + dt.timedelta(seconds=offsets[i]))
                       for i in range(1, len(pages)))
         assert got == want, slot
+
+
+def test_short_flow_task_gives_no_row(spark, scratch):
+    from clickpath.plans import jobs
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.001")
+    assert jobs.page_conversion(spark, folder, scratch, task_id=7).count() == 0
+    assert jobs.page_conversion(spark, folder, scratch, task_id=2).count() == 1
