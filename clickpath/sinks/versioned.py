@@ -109,7 +109,10 @@ class VersionedTable:
         """
         rows = df.select([F.col(f.name) for f in self.schema.fields]).withColumn(
             "part", self.part_value())
-        rows.write.mode("overwrite").partitionBy("part").parquet(self._vdir(version))
+        # One writer task per partition folder: a batch's folders hold one file
+        # each instead of one per upstream task.
+        (rows.repartition("part").write.mode("overwrite").partitionBy("part")
+         .parquet(self._vdir(version)))
         self._parts.pop(version, None)
         versions = [v for v in self.committed_versions() if v != version]
         if self._committed(version):

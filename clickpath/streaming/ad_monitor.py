@@ -65,9 +65,10 @@ class MonitorSettings:
     # earlier batches - delay) are ignored, and their days are never rewritten.
     watermark_seconds: int | None = None
     keep_clean_clicks: bool = False
-    # Per-user counts are stored in (day, user-hash bucket) partitions, so a
-    # batch rewrites only the buckets of the users it saw, not whole days.
-    user_buckets: int = 64
+    # Per-user counts are stored in (day, user-hash bucket) partitions and a
+    # batch rewrites the buckets of the users it saw. More buckets pay off
+    # when batches touch few users relative to a day's; 1 keeps whole days.
+    user_buckets: int = 1
     # Called as after_write(batch_id, table_name) once each table of a batch
     # is committed: a hook for progress reporting and monitoring.
     after_write: Callable[[int, str], None] | None = None
