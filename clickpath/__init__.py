@@ -18,5 +18,3 @@ expressions, ``operators`` are DataFrame-to-DataFrame transforms, ``sinks``
 write result tables, ``plans`` assemble end-to-end jobs and reports, and
 ``streaming`` holds the micro-batch ad monitor.
 """
-
-__all__ = ["schemas", "session"]

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.operators import ads, categories
-from clickpath.schemas import (ACTION_COLUMNS, AD_STAT_KEY, DETAIL_COLUMNS, DETAIL_KEY,
-                               USER_VISIT_ACTION, struct, D, S, L)
+from clickpath.schemas import AD_STAT_KEY, DETAIL_COLUMNS, DETAIL_KEY, USER_VISIT_ACTION
 from clickpath.session import prepare, work_dir
 from clickpath.sinks.tables import insert_missing
 from clickpath.sinks.versioned import VersionedTable
 from clickpath.sources.action_lines import parse_action_lines
 from clickpath.sources.ad_lines import parse_ad_clicks
 from clickpath.sources.tables import Tables
+from clickpath.streaming.ad_monitor import AD_STAT
 
 
 def ingest_action_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
@@ -69,9 +69,6 @@ def session_detail_insert_missing(spark: SparkSession, folder: str, out_dir: str
     return spark.read.parquet(path).select("task_id", *DETAIL_COLUMNS)
 
 
-AD_STAT = struct(("date", D), ("province", S), ("city", S), ("ad_id", L), ("click_count", L))
-
-
 def upsert_version(table: VersionedTable, updates: DataFrame, key: list[str],
                    version: int) -> None:
     """Write ``version``: each partition the updates touch, merged by key.
@@ -103,7 +100,3 @@ def ad_stat_upsert(spark: SparkSession, folder: str, out_dir: str | None = None,
     updates = ads.city_daily_counts(clean).join(touched, AD_STAT_KEY, "left_semi")
     upsert_version(table, updates, AD_STAT_KEY, 1)
     return table.read()
-
-
-__all__ = ["ingest_action_lines", "ingest_action_log_lines", "ingest_ad_click_lines",
-           "session_detail_insert_missing", "upsert_version", "ad_stat_upsert", "ACTION_COLUMNS"]

@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickpath.operators import ads, categories, filters, funnel, products, sampling, sessions
 from clickpath.operators.tasks import load_task, parse_task_params
