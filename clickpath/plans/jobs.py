@@ -16,7 +16,7 @@ from clickpath.operators import categories, filters, funnel, products, sampling,
 from clickpath.operators.tasks import load_task
 from clickpath.schemas import DETAIL_COLUMNS, DETAIL_KEY
 from clickpath.session import prepare, work_dir
-from clickpath.sinks.tables import missing_rows, replace_task_partition
+from clickpath.sinks.tables import missing_rows, read_task_table, replace_task_partition
 from clickpath.sources.tables import Tables
 
 
@@ -24,9 +24,16 @@ def _stamp(df: DataFrame, task_id: int) -> DataFrame:
     return df.select(F.lit(task_id).cast("int").alias("task_id"), *df.columns)
 
 
-def _read_task(spark: SparkSession, path: str, task_id: int, columns: list[str]) -> DataFrame:
-    return (spark.read.parquet(path).where(F.col("task_id") == task_id)
-            .select(F.col("task_id").cast("int"), *[c for c in columns if c != "task_id"]))
+def _write(df: DataFrame, path: str):
+    """Write a task's rows as a new version of a task table; return its schema."""
+    replace_task_partition(df, path)
+    return df.schema
+
+
+def _read_task(spark: SparkSession, path: str, schema, task_id: int,
+               columns: list[str]) -> DataFrame:
+    rows = read_task_table(spark, path, schema, [task_id])
+    return rows.select(F.col("task_id").cast("int"), *[c for c in columns if c != "task_id"])
 
 
 def session_analysis(spark: SparkSession, folder: str, out_dir: str, task_id: int = 1,
@@ -48,31 +55,30 @@ def session_analysis(spark: SparkSession, folder: str, out_dir: str, task_id: in
     sample = sampling.sample_actions_by_hour(actions, sample_size, seed).persist()
     try:
         stats = sessions.session_stats(actions)
-        replace_task_partition(_stamp(sessions.session_ratio_report(stats), task_id),
-                               f"{out_dir}/session_aggr_stat")
-        replace_task_partition(_stamp(sampling.sample_session_summary(sample), task_id),
-                               f"{out_dir}/session_random_extract")
+        _write(_stamp(sessions.session_ratio_report(stats), task_id),
+               f"{out_dir}/session_aggr_stat")
+        _write(_stamp(sampling.sample_session_summary(sample), task_id),
+               f"{out_dir}/session_random_extract")
 
         counts = categories.category_action_counts(actions)
         top = categories.top_categories(counts).persist()
-        replace_task_partition(_stamp(top.drop("rank"), task_id), f"{out_dir}/top10_category")
+        top_schema = _write(_stamp(top.drop("rank"), task_id), f"{out_dir}/top10_category")
         top_sessions = categories.category_top_sessions(
             categories.category_session_clicks(actions, top))
-        replace_task_partition(_stamp(top_sessions.select("category_id", "session_id",
-                                                          "click_count"), task_id),
-                               f"{out_dir}/top10_category_session")
+        _write(_stamp(top_sessions.select("category_id", "session_id", "click_count"), task_id),
+               f"{out_dir}/top10_category_session")
 
         # Sampled rows are stored first; top-category rows are then inserted
         # only where their key is not among the stored rows of this task.
         sampled = _stamp(sample.select(*DETAIL_COLUMNS), task_id)
         details = _stamp(categories.top_category_details(actions, top), task_id)
-        replace_task_partition(sampled.unionByName(missing_rows(details, sampled, DETAIL_KEY)),
-                               f"{out_dir}/session_detail")
+        _write(sampled.unionByName(missing_rows(details, sampled, DETAIL_KEY)),
+               f"{out_dir}/session_detail")
         top.unpersist()
     finally:
         sample.unpersist()
         actions.unpersist()
-    return _read_task(spark, f"{out_dir}/top10_category", task_id,
+    return _read_task(spark, f"{out_dir}/top10_category", top_schema, task_id,
                       ["task_id", "category_id", "click_count", "order_count", "pay_count"])
 
 
@@ -94,8 +100,8 @@ def page_conversion(spark: SparkSession, folder: str, out_dir: str, task_id: int
     rows = filters.filter_flow_pages(in_range, t.user_info, flow)
     counts = funnel.page_slice_counts(rows, funnel.flow_steps(spark, flow))
     report = funnel.page_conversion_report(funnel.page_conversion_rates(counts))
-    replace_task_partition(_stamp(report, task_id), f"{out_dir}/t_page_convert_rate")
-    return _read_task(spark, f"{out_dir}/t_page_convert_rate", task_id,
+    schema = _write(_stamp(report, task_id), f"{out_dir}/t_page_convert_rate")
+    return _read_task(spark, f"{out_dir}/t_page_convert_rate", schema, task_id,
                       ["task_id", "convert_rate"])
 
 
@@ -113,9 +119,9 @@ def hot_products(spark: SparkSession, folder: str, out_dir: str, task_id: int =
     clicks = products.product_clicks_with_city(in_range, t.user_info)
     enriched = products.enrich_clicks_city_product(clicks, t.city_info, t.product_info, tiers)
     top = products.area_top_products(products.area_product_clicks(enriched), k)
-    replace_task_partition(_stamp(top.select(*HOT_PRODUCT_COLUMNS[1:]), task_id),
-                           f"{out_dir}/product_area_top3")
-    return _read_task(spark, f"{out_dir}/product_area_top3", task_id, HOT_PRODUCT_COLUMNS)
+    schema = _write(_stamp(top.select(*HOT_PRODUCT_COLUMNS[1:]), task_id),
+                    f"{out_dir}/product_area_top3")
+    return _read_task(spark, f"{out_dir}/product_area_top3", schema, task_id, HOT_PRODUCT_COLUMNS)
 
 
 def session_analysis_job(spark: SparkSession, folder: str, task_id: int = 1) -> DataFrame:

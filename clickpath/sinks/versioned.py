@@ -1,13 +1,14 @@
 """Versioned, partitioned Parquet tables for idempotent upserts.
 
 Plain Parquet has no MERGE, and a plan must never overwrite the files it
-reads. A table therefore lives as ``<root>/v=<version>/part=<p>/``. Version N
-holds only the partitions (days) that changed in it and is written by one
-Spark job; it counts once the job commit has written ``v=N/_SUCCESS``.
-Readers take, for every partition, the newest committed version not above a
-given one, so a micro-batch replayed from version N-1 sees exactly what its
-first attempt saw, and rewriting version N is an overwrite of files that no
-reader uses.
+reads. A table therefore lives as ``<root>/v=<version>-<attempt>/part=<p>/``.
+Version N holds only the partitions that changed in it and is written by one
+Spark job into a fresh attempt folder; it counts once the job commit has
+written that folder's ``_SUCCESS``. Nothing is ever overwritten or deleted:
+a failed attempt is simply never read, and a replayed micro-batch finds its
+version already committed and writes nothing (its content is determined by
+version N-1 and the same input). Readers take, for every partition, the
+newest committed version not above a given one.
 
 Upsert tables rewrite whole changed partitions. Insert-only tables
 (``append_only``) store just the new rows of each version and read the union
@@ -16,6 +17,7 @@ of all committed versions.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,9 +41,9 @@ class VersionedTable:
             spark.sparkContext._jsc.hadoopConfiguration())
         # The listing is read once and then kept up to date by this writer's
         # own writes, so a long-running stream does not re-list every version
-        # for every read. Tables have a single writer.
-        self._versions: list[int] | None = None
-        self._parts: dict[int, list[str]] = {}
+        # for every read. A table has one writer at a time.
+        self._versions: dict[int, str] | None = None
+        self._parts: dict[str, list[str]] = {}
 
     def _names(self, path: str, prefix: str) -> list[str]:
         p = self._Path(path)
@@ -50,40 +52,45 @@ class VersionedTable:
         return [s.getPath().getName()[len(prefix):] for s in self._fs.listStatus(p)
                 if s.isDirectory() and s.getPath().getName().startswith(prefix)]
 
-    def _vdir(self, version: int) -> str:
-        return f"{self.root}/v={version:012d}"
+    def _committed(self, folder: str) -> bool:
+        return self._fs.exists(self._Path(f"{self.root}/{folder}/_SUCCESS"))
 
-    def _committed(self, version: int) -> bool:
-        return self._fs.exists(self._Path(f"{self._vdir(version)}/_SUCCESS"))
-
-    def committed_versions(self) -> list[int]:
+    def _committed_folders(self) -> dict[int, str]:
+        """Version -> the folder of its first committed attempt."""
         if self._versions is None:
-            self._versions = sorted(int(v) for v in self._names(self.root, "v=")
-                                    if self._committed(int(v)))
-        return list(self._versions)
+            found: dict[int, str] = {}
+            for name in sorted(self._names(self.root, "v=")):
+                version = int(name.split("-", 1)[0])
+                if version not in found and self._committed(f"v={name}"):
+                    found[version] = f"v={name}"
+            self._versions = found
+        return self._versions
 
-    def _parts_of(self, version: int) -> list[str]:
-        if version not in self._parts:
-            self._parts[version] = self._names(self._vdir(version), "part=")
-        return self._parts[version]
+    def committed_versions(self) -> list[int]:
+        return sorted(self._committed_folders())
 
     def latest_version(self) -> int:
         return max(self.committed_versions(), default=-1)
 
+    def _parts_of(self, folder: str) -> list[str]:
+        if folder not in self._parts:
+            self._parts[folder] = self._names(f"{self.root}/{folder}", "part=")
+        return self._parts[folder]
+
     def paths(self, as_of: int | None = None, parts: Sequence[str] | None = None) -> list[str]:
         """Data folders making up the table as of a version."""
         wanted = None if parts is None else set(parts)
-        chosen: dict[str, list[int]] = {}
-        for v in self.committed_versions():
-            if as_of is not None and v > as_of:
+        chosen: dict[str, list[str]] = {}
+        for version, folder in sorted(self._committed_folders().items()):
+            if as_of is not None and version > as_of:
                 continue
-            for part in self._parts_of(v):
+            for part in self._parts_of(folder):
                 if wanted is None or part in wanted:
-                    chosen.setdefault(part, []).append(v)
+                    chosen.setdefault(part, []).append(folder)
         out = []
-        for part, versions in sorted(chosen.items()):
-            keep = versions if self.append_only else versions[-1:]
-            out.extend(f"{self._vdir(v)}/part={part}" for v in keep)
+        for part, folders in sorted(chosen.items()):
+            keep = folders if self.append_only else folders[-1:]
+            out.extend(f"{self.root}/{f}/part={part}" for f in keep)
         return out
 
     def read(self, as_of: int | None = None, parts: Sequence[str] | None = None) -> DataFrame:
@@ -101,20 +108,22 @@ class VersionedTable:
             return F.col(self.partition_column).cast("string")
         return self.partition_column.cast("string")
 
-    def write(self, df: DataFrame, version: int) -> None:
+    def write(self, df: DataFrame, version: int) -> bool:
         """Write ``df`` as ``version``: every partition it holds, in one job.
 
         For upsert tables ``df`` must hold the complete new content of each
         partition it touches; for append-only tables, just the new rows.
+        Returns False, writing nothing, when the version is already committed.
         """
+        if version in self._committed_folders():
+            return False
+        folder = f"v={version:012d}-{uuid.uuid4().hex[:8]}"
         rows = df.select([F.col(f.name) for f in self.schema.fields]).withColumn(
             "part", self.part_value())
-        # One writer task per partition folder: a batch's folders hold one file
-        # each instead of one per upstream task.
-        (rows.repartition("part").write.mode("overwrite").partitionBy("part")
-         .parquet(self._vdir(version)))
-        self._parts.pop(version, None)
-        versions = [v for v in self.committed_versions() if v != version]
-        if self._committed(version):
-            versions.append(version)
-        self._versions = sorted(versions)
+        # One writer task per partition folder: a version's folders hold one
+        # file each instead of one per upstream task.
+        (rows.repartition("part").write.mode("errorifexists").partitionBy("part")
+         .parquet(f"{self.root}/{folder}"))
+        if self._committed(folder):
+            self._versions[version] = folder
+        return True

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from clickpath.schemas import PRODUCT_INFO, USER_INFO, USER_VISIT_ACTION
-from clickpath.sinks.tables import insert_missing, replace_task_partition
+from clickpath.sinks.tables import insert_missing, read_task_table, replace_task_partition
 from clickpath.sinks.versioned import VersionedTable
 from clickpath.sources import catalog, dimension_text
 from clickpath.sources.action_lines import read_action_text
@@ -65,10 +65,12 @@ def test_catalog_registration(spark, scratch):
 
 def test_task_partition_replace(spark, scratch):
     path = f"{scratch}/t"
-    replace_task_partition(spark.createDataFrame([(1, "a"), (2, "b")], "task_id int, v string"), path)
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "task_id int, v string")
+    replace_task_partition(first, path)
     replace_task_partition(spark.createDataFrame([(1, "c")], "task_id int, v string"), path)
-    got = sorted(map(tuple, spark.read.parquet(path).select("task_id", "v").collect()))
+    got = sorted(map(tuple, read_task_table(spark, path, first.schema).collect()))
     assert got == [(1, "c"), (2, "b")]
+    assert read_task_table(spark, path, first.schema, [2]).count() == 1
 
 
 def test_insert_missing_null_safe(spark, scratch):
@@ -86,8 +88,11 @@ def test_versioned_table(spark, scratch):
     t.write(spark.createDataFrame([("d1", "a", 5)], schema), 1)
     assert sorted(map(tuple, t.read().collect())) == [("d1", "a", 5), ("d2", "b", 2)]
     assert sorted(map(tuple, t.read(as_of=0).collect())) == [("d1", "a", 1), ("d2", "b", 2)]
-    t.write(spark.createDataFrame([("d1", "a", 5)], schema), 1)  # a replayed version
+    # A replayed version is already committed: nothing is written or removed.
+    assert not t.write(spark.createDataFrame([("d1", "a", 99)], schema), 1)
     assert sorted(map(tuple, t.read().collect())) == [("d1", "a", 5), ("d2", "b", 2)]
+    fresh = VersionedTable(spark, f"{scratch}/vt", schema, "day")
+    assert fresh.latest_version() == 1 and fresh.read().count() == 2
     log = VersionedTable(spark, f"{scratch}/log", schema, None, append_only=True)
     log.write(spark.createDataFrame([("d1", "a", 1)], schema), 0)
     log.write(spark.createDataFrame([("d1", "b", 1)], schema), 1)
