@@ -29,8 +29,10 @@ ALL = "all"
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
-                 partition_column: str | F.Column | None = None, append_only: bool = False):
+                 partition_column: str | F.Column | None = None, append_only: bool = False,
+                 rebalance: bool = True):
         self.spark = spark
+        self.rebalance = rebalance
         self.root = root.rstrip("/")
         self.schema = schema
         self.partition_column = partition_column
@@ -120,10 +122,13 @@ class VersionedTable:
         folder = f"v={version:012d}-{uuid.uuid4().hex[:8]}"
         rows = df.select([F.col(f.name) for f in self.schema.fields]).withColumn(
             "part", self.part_value())
-        # One writer task per partition folder: a version's folders hold one
-        # file each instead of one per upstream task.
-        (rows.repartition("part").write.mode("errorifexists").partitionBy("part")
-         .parquet(f"{self.root}/{folder}"))
+        # Rebalancing by partition folder costs one shuffle of the written rows:
+        # AQE coalesces small folders into one file each and splits a large
+        # one (a hot day) across several writer tasks. Without it, every
+        # upstream task writes its own file into each folder it holds rows of.
+        if self.rebalance:
+            rows = rows.hint("rebalance", "part")
+        rows.write.mode("errorifexists").partitionBy("part").parquet(f"{self.root}/{folder}")
         if self._committed(folder):
             self._versions[version] = folder
         return True
