@@ -98,3 +98,26 @@ def test_versioned_table(spark, scratch):
     log.write(spark.createDataFrame([("d1", "b", 1)], schema), 1)
     assert log.read().count() == 2 and log.read(as_of=0).count() == 1
     assert t.read(parts=["d2"]).select(F.sum("v")).collect()[0][0] == 2
+
+
+def test_versioned_write_splits_a_hot_partition(spark, scratch):
+    import glob
+
+    schema = struct(("day", S), ("k", L), ("v", S))
+    # One day holds nearly all rows; the other holds a handful.
+    rows = spark.range(0, 200000).select(
+        F.when(F.col("id") % 1000 == 0, "quiet").otherwise("hot").alias("day"),
+        F.col("id").alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("v"))
+    t = VersionedTable(spark, f"{scratch}/hot", schema, "day")
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "256k")
+    try:
+        t.write(rows, 0)
+    finally:
+        spark.conf.set(key, before)
+    files = lambda day: glob.glob(f"{scratch}/hot/v=*/part={day}/*.parquet")
+    assert len(files("hot")) > 1
+    assert len(files("quiet")) >= 1
+    assert t.read().count() == 200000
+    assert t.read(parts=["quiet"]).count() == 200
