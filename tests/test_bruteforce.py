@@ -5,8 +5,9 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from clickpath.operators import filters, funnel
+from clickpath.operators import filters, funnel, sampling
 from clickpath.plans.streams import run_ad_monitor
 from clickpath.schemas import AD_CLICK_LOG, USER_VISIT_ACTION
 from clickpath.streaming.ad_monitor import MonitorSettings
@@ -107,3 +108,51 @@ def test_slice_counts_equal_brute_force(spark, seed, flow):
         got = [r.pair_count for r in funnel.page_slice_counts(kept, funnel.flow_steps(spark, flow),
                                                              slot_seconds=slot).orderBy("step").collect()]
         assert got == brute_slices(rows, flow), slot
+
+
+def sample_rows(seed):
+    """Made-up actions over three hours; one row repeats many times, and some
+    keywords and categories are null."""
+    rng = random.Random(seed)
+    rows = []
+    for i in range(300):
+        t = EPOCH + dt.timedelta(seconds=rng.randrange(0, 3 * 3600))
+        rows.append((t.date(), rng.randrange(1, 6), f"s{rng.randrange(20)}", rng.randrange(1, 9),
+                     t.replace(tzinfo=None), rng.choice([None, "tea", "Öl"]),
+                     rng.choice([None, 1, 2]), None, None, None, None, None, None))
+    rows += [rows[0]] * 150 + [rows[1]] * 3
+    return rows
+
+
+@pytest.mark.parametrize("seed", [3, 11])
+def test_sample_equals_brute_force(spark, seed):
+    """Each hour's rows in (content bucket, columns) order; draw j takes the
+    row at its hashed position. Only the two hashes come from Spark."""
+    n, buckets, draw_seed = 60, 4, 5
+    df = spark.createDataFrame(sample_rows(seed), USER_VISIT_ACTION)
+    columns = df.columns
+    hashed = df.select("*", F.date_trunc("hour", "action_time").alias("hour"),
+                       F.pmod(F.xxhash64(*columns), F.lit(buckets)).alias("bucket")).collect()
+    by_hour = defaultdict(list)
+    for r in hashed:
+        by_hour[r.hour].append(r)
+    total = len(hashed)
+
+    def order(r):
+        return (r.bucket, *[(r[c] is not None, r[c]) for c in columns])
+
+    want = []
+    for hour, members in by_hour.items():
+        members.sort(key=order)
+        quota = min(n, total) * len(members) // total
+        if quota == 0:
+            continue
+        positions = spark.range(1, quota + 1).select(
+            F.col("id").alias("draw"),
+            F.pmod(F.xxhash64(F.lit(draw_seed), F.lit(hour), F.col("id")),
+                   F.lit(len(members))).alias("position")).collect()
+        for p in positions:
+            row = members[p.position]
+            want.append((hour, p.draw, *[row[c] for c in sampling.DETAIL_COLUMNS]))
+    got = sampling.sample_actions_by_hour(df, n, draw_seed, buckets).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)
