@@ -69,7 +69,9 @@ def test_monitor_equals_sequential_rule(spark, tmp_path, seed):
     assert got_counts == dict(counts)
 
 
-def walk_rows(seed):
+def walk_rows(seed, copies=0):
+    """Made-up page walks of twelve sessions; with ``copies``, some visits are
+    repeated that many extra times."""
     rng = random.Random(seed)
     rows = []
     t0 = dt.datetime(2024, 1, 1, 8)
@@ -78,6 +80,8 @@ def walk_rows(seed):
         for _ in range(rng.randrange(1, 15)):
             t += dt.timedelta(seconds=rng.choice([0, 0, 30, 700, 2000]))
             rows.append((dt.date(2024, 1, 1), 7, f"s{s}", rng.randrange(1, 6), t) + (None,) * 8)
+    if copies:
+        rows += [r for r in rng.sample(rows, 8) for _ in range(copies)]
     return rows
 
 
@@ -98,9 +102,11 @@ def brute_slices(rows, flow):
     return counts
 
 
-@pytest.mark.parametrize("seed,flow", [(1, [1, 2, 3]), (2, [2, 1, 2, 1]), (3, [5, 4, 3, 2, 1]), (4, [3, 3])])
-def test_slice_counts_equal_brute_force(spark, seed, flow):
-    rows = walk_rows(seed)
+@pytest.mark.parametrize("seed,flow,copies", [
+    (1, [1, 2, 3], 0), (2, [2, 1, 2, 1], 0), (3, [5, 4, 3, 2, 1], 0), (4, [3, 3], 0),
+    (5, [1, 2, 3], 40), (6, [2, 2, 1], 40), (7, [4, 4], 7)])
+def test_slice_counts_equal_brute_force(spark, seed, flow, copies):
+    rows = walk_rows(seed, copies)
     actions = spark.createDataFrame(rows, USER_VISIT_ACTION)
     users = spark.createDataFrame([(7,)], "user_id long")
     kept = filters.filter_flow_pages(actions, users, flow)
