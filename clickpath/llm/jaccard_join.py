@@ -7,9 +7,9 @@ number of differing elements grows with it, and small sets use subsets of two
 out of three partitions, which hold more elements each. Of its signatures a set
 keeps the heaviest, just enough that one shared signature is always left.
 
-Candidates are compared with one set of their signature at a time, and with
-more of them only where a signature still holds unconnected sets, so a
-large group of near copies costs one comparison per member and signature.
+Each set is first compared with one other that shares a signature. Only where a
+signature still holds unconnected sets are more of them compared, so a large
+group of near copies costs about one comparison per member.
 """
 
 from __future__ import annotations
@@ -146,24 +146,21 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     wanted = first.join(members.select("key").distinct(), "key", "left_semi")
     hashes = _hashes(texts.join(wanted, "id").select("key", "text"), words).dropDuplicates(["key"]).checkpoint()
 
-    labels = members.select(F.col("key").alias("node"), F.col("key").alias("component")).limit(0)
-    links, open_members, leaders = None, members, 1
-    while True:
+    heads = members.groupBy("signature").agg(F.min("key").alias("head"))
+    nearest = members.join(heads, "signature").groupBy("key").agg(F.min("head").alias("head")).filter("key <> head")
+    links = _similar(nearest.select(F.col("head").alias("a"), F.col("key").alias("b")), hashes, percent).checkpoint()
+    labels = connected_components(links).checkpoint()
+    unsettled, leaders = _unsettled(members, labels), 1
+    while not unsettled.isEmpty():
         order = Window.partitionBy("signature").orderBy("key")
-        heads = open_members.select("signature", "key").withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= leaders)
-        heads = heads.select("signature", F.col("key").alias("head")).checkpoint()
-        side = _labelled(open_members, labels, "key")
-        pairs = (side.join(_labelled(heads, labels, "head").withColumnRenamed("component", "other"), "signature")
-                 .filter("component <> other").select(F.least("key", "head").alias("a"), F.greatest("key", "head").alias("b")).distinct())
-        found = _similar(pairs, hashes, percent)
-        links = (found if links is None else links.unionByName(found)).checkpoint()
+        heads = (unsettled.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= leaders)
+                 .select("signature", F.col("key").alias("head"), F.col("component").alias("other"))).checkpoint()
+        pairs = (unsettled.join(heads, "signature").filter("component <> other")
+                 .select(F.least("key", "head").alias("a"), F.greatest("key", "head").alias("b")).distinct())
+        links = links.unionByName(_similar(pairs, hashes, percent)).checkpoint()
         labels = connected_components(links).checkpoint()
-        rest = _labelled(open_members.join(heads, (open_members["signature"] == heads["signature"]) & (open_members["key"] == heads["head"]), "left_anti"), labels, "key")
-        split = (rest.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                 .filter("low <> high").select("signature"))
-        open_members = rest.join(split, "signature", "left_semi").select("signature", "key").checkpoint()
-        if open_members.isEmpty():
-            break
+        compared = heads.select("signature", F.col("head").alias("key"))
+        unsettled = _unsettled(unsettled.select("signature", "key").join(compared, ["signature", "key"], "left_anti"), labels)
         leaders *= 8
     by_key = _labelled(first, labels, "key")
     names = by_key.groupBy("component").agg(F.min("id").alias("component_id"))
@@ -178,6 +175,14 @@ def _labelled(rows: DataFrame, labels: DataFrame, key: str) -> DataFrame:
             .withColumn("component", F.coalesce("__c", key)).drop("__c"))
 
 
+def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """(signature, key, component) of the signatures whose members are not all connected yet."""
+    rows = _labelled(members, labels, "key")
+    split = (rows.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .filter("low <> high").select("signature"))
+    return rows.join(split, "signature", "left_semi").select("signature", "key", "component").checkpoint()
+
+
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group all documents that share nine tenths of their three-word shingles."""
     return link_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), words=3, percent=90)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-GOLDEN = 0x9E3779B97F4A7C15 - (1 << 64)
+GOLDEN = 0x9E3779B97F4A7C15  # frac(phi) * 2^64
 WORD = r"[^\x20\x09-\x0D]+"
 CELL_BITS = 12
 RUN = 4096
@@ -77,10 +77,9 @@ def schedule(sources: DataFrame, block: int) -> DataFrame:
     cells = 1 << CELL_BITS
     by_cell = spans.withColumn("cell", F.explode(F.sequence(
         F.floor(F.col("low") * cells), F.least(F.floor(F.col("high") * cells), F.lit(cells - 1)))))
-    # The top 53 bits of i * 2^64 / phi are frac(i * phi) as a double.
-    point = F.shiftrightunsigned(F.expr(f"(id % 4294967296L * {GOLDEN & 0xFFFFFFFF}L) + shiftleft("
-                                        f"(id % 4294967296L * {(GOLDEN >> 32) & 0xFFFFFFFF}L"
-                                        f" + shiftright(id, 32) * {GOLDEN & 0xFFFFFFFF}L) & 4294967295L, 32)"), 11) / F.lit(float(1 << 53))
+    # frac(i * phi), from i's high and low parts so that doubles stay exact enough.
+    high_step = (GOLDEN << 20) % (1 << 64) / float(1 << 64)
+    point = (F.shiftright("id", 20) * F.lit(high_step) + F.col("id") % (1 << 20) * F.lit(GOLDEN / float(1 << 64))) % 1
     points = spark.range(slots).select(F.col("id").alias("slot"), point.alias("point"))
     points = points.withColumn("cell", F.floor(F.col("point") * cells))
     drawn = (points.join(by_cell, "cell")
