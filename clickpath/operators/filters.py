@@ -18,9 +18,6 @@ from clickpath.functions.timebounds import (parse_bound, time_range_condition,
                                            time_range_condition_cols)
 from clickpath.operators.tasks import TaskParams
 
-# Tasks are a small control table; more than this is treated as a mistake
-# rather than broadcast.
-MAX_BROADCAST_TASKS = 10000
 
 
 def filter_time_range(actions: DataFrame, start: str | None = None,
@@ -115,9 +112,8 @@ def task_users(users: DataFrame, tasks: DataFrame, use_segment: bool = True,
 
     ``carry`` names user columns (such as ``city``) to keep on each pair.
 
-    ``tasks`` holds parsed parameters (see parse_task_params). The task table
-    is a small control table; its row count is checked before it is
-    broadcast and joined to the user dimension only.
+    ``tasks`` holds parsed parameters (see parse_task_params): a control table of
+    a few analysts' requests, sent to every task and met by users only.
     """
     if carry and "user_id" in carry:
         raise ValueError("user_id is always kept")

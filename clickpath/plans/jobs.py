@@ -16,7 +16,7 @@ from clickpath.operators import categories, filters, funnel, products, sampling,
 from clickpath.operators.tasks import load_task
 from clickpath.schemas import DETAIL_COLUMNS, DETAIL_KEY
 from clickpath.session import prepare, work_dir
-from clickpath.sinks.tables import missing_rows, read_task_table, replace_task_partition
+from clickpath.sinks.tables import missing_rows, read_task_table, replace_task_rows
 from clickpath.sources.tables import Tables
 
 
@@ -24,9 +24,9 @@ def _stamp(df: DataFrame, task_id: int) -> DataFrame:
     return df.select(F.lit(task_id).cast("int").alias("task_id"), *df.columns)
 
 
-def _write(df: DataFrame, path: str):
-    """Write a task's rows as a new version of a task table; return its schema."""
-    replace_task_partition(df, path)
+def _write(df: DataFrame, path: str, task_id: int):
+    """Write a task's rows in place of its earlier ones; return the table's schema."""
+    replace_task_rows(df, path, task_id)
     return df.schema
 
 
@@ -56,24 +56,24 @@ def session_analysis(spark: SparkSession, folder: str, out_dir: str, task_id: in
     try:
         stats = sessions.session_stats(actions)
         _write(_stamp(sessions.session_ratio_report(stats), task_id),
-               f"{out_dir}/session_aggr_stat")
+               f"{out_dir}/session_aggr_stat", task_id)
         _write(_stamp(sampling.sample_session_summary(sample), task_id),
-               f"{out_dir}/session_random_extract")
+               f"{out_dir}/session_random_extract", task_id)
 
         counts = categories.category_action_counts(actions)
         top = categories.top_categories(counts).persist()
-        top_schema = _write(_stamp(top.drop("rank"), task_id), f"{out_dir}/top10_category")
+        top_schema = _write(_stamp(top.drop("rank"), task_id), f"{out_dir}/top10_category", task_id)
         top_sessions = categories.category_top_sessions(
             categories.category_session_clicks(actions, top))
         _write(_stamp(top_sessions.select("category_id", "session_id", "click_count"), task_id),
-               f"{out_dir}/top10_category_session")
+               f"{out_dir}/top10_category_session", task_id)
 
         # Sampled rows are stored first; top-category rows are then inserted
         # only where their key is not among the stored rows of this task.
         sampled = _stamp(sample.select(*DETAIL_COLUMNS), task_id)
         details = _stamp(categories.top_category_details(actions, top), task_id)
         _write(sampled.unionByName(missing_rows(details, sampled, DETAIL_KEY)),
-               f"{out_dir}/session_detail")
+               f"{out_dir}/session_detail", task_id)
         top.unpersist()
     finally:
         sample.unpersist()
@@ -86,21 +86,24 @@ def page_conversion(spark: SparkSession, folder: str, out_dir: str, task_id: int
     """Write the task's conversion report (t_page_convert_rate) and return it.
 
     Actions of known users within the task's time bounds; demographic
-    parameters play no part. A flow of fewer than two pages is rejected: no
-    row is computed or written.
+    parameters play no part. A flow of fewer than two pages is rejected and
+    leaves the task without a report.
     """
     prepare(spark)
     t = Tables(spark, folder)
     task = load_task(t.analysis_task, task_id)
     if len(task.page_flow or []) < 2:
-        # Rejected: a flow needs an entry page and at least one hop.
-        return spark.createDataFrame([], "task_id int, convert_rate string")
+        # Rejected: a flow needs an entry page and at least one hop. A report of
+        # an earlier, longer flow goes too.
+        nothing = spark.createDataFrame([], "task_id int, convert_rate string")
+        _write(nothing, f"{out_dir}/t_page_convert_rate", task_id)
+        return nothing
     flow = funnel.validate_flow(task.page_flow)
     in_range = filters.filter_time_range(t.user_visit_action, task.start_time, task.end_time)
     rows = filters.filter_flow_pages(in_range, t.user_info, flow)
     counts = funnel.page_slice_counts(rows, funnel.flow_steps(spark, flow))
     report = funnel.page_conversion_report(funnel.page_conversion_rates(counts))
-    schema = _write(_stamp(report, task_id), f"{out_dir}/t_page_convert_rate")
+    schema = _write(_stamp(report, task_id), f"{out_dir}/t_page_convert_rate", task_id)
     return _read_task(spark, f"{out_dir}/t_page_convert_rate", schema, task_id,
                       ["task_id", "convert_rate"])
 
@@ -116,11 +119,11 @@ def hot_products(spark: SparkSession, folder: str, out_dir: str, task_id: int =
     t = Tables(spark, folder)
     task = load_task(t.analysis_task, task_id)
     in_range = filters.filter_time_range(t.user_visit_action, task.start_time, task.end_time)
-    clicks = products.product_clicks_with_city(in_range, t.user_info)
+    clicks = products.city_click_counts(in_range, t.user_info)
     enriched = products.enrich_clicks_city_product(clicks, t.city_info, t.product_info, tiers)
     top = products.area_top_products(products.area_product_clicks(enriched), k)
     schema = _write(_stamp(top.select(*HOT_PRODUCT_COLUMNS[1:]), task_id),
-                    f"{out_dir}/product_area_top3")
+                    f"{out_dir}/product_area_top3", task_id)
     return _read_task(spark, f"{out_dir}/product_area_top3", schema, task_id, HOT_PRODUCT_COLUMNS)
 
 

@@ -6,6 +6,7 @@ the session's shared checkpoint root) and returns what it wrote, read back.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,8 +30,11 @@ def ingest_action_lines(spark: SparkSession, lines: DataFrame, out_dir: str) ->
     """
     typed, rejects = parse_action_lines(lines)
     rejects.write.mode("append").parquet(f"{out_dir}/quarantine")
-    typed.write.mode("append").partitionBy("date").parquet(f"{out_dir}/user_visit_action")
-    landed = spark.read.parquet(f"{out_dir}/user_visit_action")
+    # Each load has a folder of its own, so a load can be read back alone and the
+    # log as a whole; rows gather by day first, so a day gets few files.
+    path = f"{out_dir}/user_visit_action/load={uuid.uuid4().hex}"
+    typed.hint("rebalance", "date").write.partitionBy("date").parquet(path)
+    landed = spark.read.schema(typed.schema).parquet(path)
     return landed.select("line_id", *[F.col(f.name).cast(f.dataType)
                                       for f in USER_VISIT_ACTION.fields])
 
@@ -82,12 +86,13 @@ def upsert_version(table: VersionedTable, updates: DataFrame, key: list[str],
 
 
 def ad_stat_upsert(spark: SparkSession, folder: str, out_dir: str | None = None,
-                   cutoff: str = "2026-03-08 00:00:00") -> DataFrame:
+                   cutoff: str = "2026-03-08 00:00:00", times: int = 1) -> DataFrame:
     """Merge late-arriving totals into a stored ad_stat table by key.
 
     Version 0 holds the geographic counts of the clean clicks that arrived
     before ``cutoff``; version 1 upserts the recounted keys that have a click
-    arriving at or after it. Returns the merged table.
+    arriving at or after it. Later versions apply the same update again, up to
+    ``times`` in all, and change nothing. Returns the merged table.
     """
     prepare(spark)
     out_dir = out_dir or work_dir(spark, "ad_stat_upsert")
@@ -98,5 +103,11 @@ def ad_stat_upsert(spark: SparkSession, folder: str, out_dir: str | None = None,
     table.write(ads.city_daily_counts(clean.where(F.col("arrival_time") < at)), 0)
     touched = clean.where(F.col("arrival_time") >= at).select(*AD_STAT_KEY).distinct()
     updates = ads.city_daily_counts(clean).join(touched, AD_STAT_KEY, "left_semi")
-    upsert_version(table, updates, AD_STAT_KEY, 1)
+    for version in range(1, times + 1):
+        upsert_version(table, updates, AD_STAT_KEY, version)
     return table.read()
+
+
+def ad_stat_upsert_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored ad_stat table after the same late update was applied twice."""
+    return ad_stat_upsert(spark, folder, times=2)

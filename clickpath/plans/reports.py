@@ -11,16 +11,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickpath.operators import ads, categories, filters, funnel, products, sampling, sessions
+from clickpath.operators import ads, categories, filters, funnel, keywords, products, sampling, sessions
 from clickpath.operators.tasks import load_task, parse_task_params
 
-from clickpath.session import materialize, prepare
+from clickpath.session import materialize, prepare, work_dir
 from clickpath.sources.ad_lines import parse_ad_clicks
 from clickpath.sources.tables import Tables
 
 DEFAULT_FLOW = (1, 2, 3, 4, 5, 6, 7)
 
 
+def _stored(df: DataFrame, table: str) -> DataFrame:
+    """Write a report as a result table in a fresh run folder and return what it holds."""
+    path = f"{work_dir(df.sparkSession, table)}/{table}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _tables(spark: SparkSession, folder: str) -> Tables:
     return Tables(prepare(spark), folder)
 
@@ -81,7 +88,7 @@ def segment_top_categories(spark, folder, task_id: int = 1, k: int = 10) -> Data
 
 
 def top_categories(spark, folder, k: int = 10) -> DataFrame:
-    return _top(_tables(spark, folder).user_visit_action, k)
+    return _stored(_top(_tables(spark, folder).user_visit_action, k), "top10_category")
 
 
 def top_category_details(spark, folder) -> DataFrame:
@@ -96,8 +103,18 @@ def category_session_clicks(spark, folder) -> DataFrame:
 
 def category_top_sessions(spark, folder, k: int = 10) -> DataFrame:
     actions = _tables(spark, folder).user_visit_action
-    return categories.category_top_sessions(
-        categories.category_session_clicks(actions, _top(actions)), k)
+    return _stored(categories.category_top_sessions(
+        categories.category_session_clicks(actions, _top(actions)), k), "top10_category_session")
+
+
+def category_purchase_funnel(spark, folder) -> DataFrame:
+    """Per category, the sessions that click it, then order it, then pay for it."""
+    return categories.category_purchase_funnel(_tables(spark, folder).user_visit_action)
+
+
+def daily_top_keywords(spark, folder, k: int = 10) -> DataFrame:
+    """The keywords that most users searched for on each day."""
+    return keywords.daily_top_keywords(_tables(spark, folder).user_visit_action, k)
 
 
 # -- sessions -----------------------------------------------------------------
@@ -130,12 +147,14 @@ def hourly_sample_quota(spark, folder, n: int = sampling.DEFAULT_SAMPLE_SIZE) ->
 
 def sample_actions_by_hour(spark, folder, n: int = sampling.DEFAULT_SAMPLE_SIZE,
                            seed: int = sampling.DEFAULT_SEED) -> DataFrame:
-    return sampling.sample_actions_by_hour(_tables(spark, folder).user_visit_action, n, seed)
+    return _stored(sampling.sample_actions_by_hour(_tables(spark, folder).user_visit_action, n, seed),
+                   "session_detail")
 
 
 def sample_session_summary(spark, folder, n: int = sampling.DEFAULT_SAMPLE_SIZE,
                            seed: int = sampling.DEFAULT_SEED) -> DataFrame:
-    return sampling.sample_session_summary(sample_actions_by_hour(spark, folder, n, seed))
+    return _stored(sampling.sample_session_summary(sample_actions_by_hour(spark, folder, n, seed)),
+                   "session_random_extract")
 
 
 # -- page flow ----------------------------------------------------------------
@@ -182,7 +201,10 @@ def enrich_clicks_city_product(spark, folder, tiers=None) -> DataFrame:
 
 
 def area_product_clicks(spark, folder, tiers=None) -> DataFrame:
-    return products.area_product_clicks(enrich_clicks_city_product(spark, folder, tiers))
+    t = _tables(spark, folder)
+    clicks = products.city_click_counts(t.user_visit_action, t.user_info)
+    return products.area_product_clicks(
+        products.enrich_clicks_city_product(clicks, t.city_info, t.product_info, tiers))
 
 
 def area_top_products(spark, folder, k: int = 3, tiers=None) -> DataFrame:

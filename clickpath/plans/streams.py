@@ -22,6 +22,16 @@ from clickpath.streaming.ad_monitor import (REJECTS, AdMonitor, MonitorSettings,
 AD_LOG_FILE = "ad_click_log.parquet"
 
 
+def landing(spark: SparkSession, folder: str, pattern: str) -> tuple[str, str]:
+    """Where to stream from: a table that is a folder of part files is read as
+    that folder; anything else is a pattern for the names of files in ``folder``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{pattern}")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    if len(found or []) == 1 and found[0].isDirectory():
+        return found[0].getPath().toString(), "*"
+    return folder, pattern
+
+
 def run_ad_monitor(spark: SparkSession, folder: str, pattern: str = AD_LOG_FILE,
                    settings: MonitorSettings | None = None, out_dir: str | None = None,
                    files_per_trigger: int | None = None) -> AdMonitor:
@@ -29,7 +39,7 @@ def run_ad_monitor(spark: SparkSession, folder: str, pattern: str = AD_LOG_FILE,
     prepare(spark)
     out_dir = out_dir or work_dir(spark, "ad_monitor")
     monitor = AdMonitor(spark, out_dir, settings)
-    source = ad_click_source(spark, folder, pattern, files_per_trigger)
+    source = ad_click_source(spark, *landing(spark, folder, pattern), files_per_trigger)
     monitor.run_available(source, f"{out_dir}/_checkpoint")
     return monitor
 
@@ -61,6 +71,13 @@ def stream_geo_ad_counts_watermarked(spark: SparkSession, folder: str,
     return run_ad_monitor(spark, folder, settings=settings).table("ad_stat")
 
 
+def stream_geo_ad_counts_watermarked_late(spark: SparkSession, folder: str,
+                                          watermark_seconds: int = 86400) -> DataFrame:
+    """The clean clicks that the watermark leaves out of the totals, with the watermark each met."""
+    settings = replace(MonitorSettings(), watermark_seconds=watermark_seconds)
+    return run_ad_monitor(spark, folder, settings=settings).table("late_clicks")
+
+
 def stream_province_top_ads(spark: SparkSession, folder: str) -> DataFrame:
     return run_ad_monitor(spark, folder).table("ad_province_top3")
 
@@ -94,7 +111,7 @@ def stream_ad_clicks(spark: SparkSession, folder: str, pattern: str = AD_LOG_FIL
         rejects_table.write(rejects, batch_id)
         clicks_table.write(clicks, batch_id)
 
-    source = ad_click_source(spark, folder, pattern, files_per_trigger)
+    source = ad_click_source(spark, *landing(spark, folder, pattern), files_per_trigger)
     query = (source.writeStream.foreachBatch(write_batch)
              .option("checkpointLocation", f"{out_dir}/_checkpoint")
              .trigger(availableNow=True).start())

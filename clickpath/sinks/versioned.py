@@ -54,6 +54,10 @@ class VersionedTable:
         return [s.getPath().getName()[len(prefix):] for s in self._fs.listStatus(p)
                 if s.isDirectory() and s.getPath().getName().startswith(prefix)]
 
+    def folders(self, prefix: str) -> list[str]:
+        """Names of the root's folders that start with a prefix, without it."""
+        return sorted(self._names(self.root, prefix))
+
     def _committed(self, folder: str) -> bool:
         return self._fs.exists(self._Path(f"{self.root}/{folder}/_SUCCESS"))
 
@@ -82,6 +86,11 @@ class VersionedTable:
     def paths(self, as_of: int | None = None, parts: Sequence[str] | None = None) -> list[str]:
         """Data folders making up the table as of a version."""
         wanted = None if parts is None else set(parts)
+        if self.partition_column is None and not self.append_only:
+            # The newest version is the whole table, also when it holds no rows.
+            newest = max((v for v in self._committed_folders() if as_of is None or v <= as_of), default=None)
+            folder = self._committed_folders().get(newest)
+            return [f"{self.root}/{folder}/part={p}" for p in self._parts_of(folder)] if folder else []
         chosen: dict[str, list[str]] = {}
         for version, folder in sorted(self._committed_folders().items()):
             if as_of is not None and version > as_of:
@@ -129,6 +138,8 @@ class VersionedTable:
         if self.rebalance:
             rows = rows.hint("rebalance", "part")
         rows.write.mode("errorifexists").partitionBy("part").parquet(f"{self.root}/{folder}")
-        if self._committed(folder):
-            self._versions[version] = folder
+        if not self._committed(folder):
+            raise RuntimeError(f"{self.root}/{folder} has no _SUCCESS marker after its write; "
+                               "set mapreduce.fileoutputcommitter.marksuccessfuljobs to true")
+        self._versions[version] = folder
         return True

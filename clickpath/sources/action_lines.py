@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from clickpath.schemas import ACTION_COLUMNS
 
-_INTEGER = r"^-?[0-9]+$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_INTEGER = r"^-?[0-9]+\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _LONG_FIELDS = {"user_id", "page_id", "click_category_id", "click_product_id", "city_id"}
 _REQUIRED = ("date", "user_id", "session_id", "page_id", "action_time")
 
@@ -58,7 +58,7 @@ def parse_action_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     Catalyst cannot substitute a generator's output into the filters above
     it, so the thirteen typed fields are not recomputed for every check.
     """
-    body = F.regexp_replace(F.col("line"), "\r$", "")
+    body = F.regexp_replace(F.col("line"), r"\r\z", "")
     split = lines.select("line_id", "file_name", "line",
                          F.explode(F.array(F.split(body, r"\|", -1))).alias("_f"))
     cols, ok = _typed()

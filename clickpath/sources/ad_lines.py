@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from clickpath.schemas import AD_CLICK_COLUMNS
 
-_INTEGER = r"^-?[0-9]+$"
+_INTEGER = r"^-?[0-9]+\z"
+
+# Epoch milliseconds of the years 1 to 9999, the range of dates.
+_FIRST_MILLIS, _LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
 
 
 # ASCII white space, as Java's \s: each becomes a plain space before splitting.
@@ -27,20 +30,22 @@ def _good() -> F.Column:
     def integer(i: int):
         v = F.get(F.col("f"), i)
         return v.rlike(_INTEGER) & v.try_cast("long").isNotNull()
-    return (F.size("f") == 5) & integer(0) & integer(3) & integer(4)
+    millis = F.get(F.col("f"), 0).try_cast("long").between(_FIRST_MILLIS, _LAST_MILLIS)
+    return (F.size("f") == 5) & integer(0) & F.coalesce(millis, F.lit(False)) & integer(3) & integer(4)
 
 
 def parse_ad_clicks(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clicks, rejects) from an ad-click log of (record_id, arrival_time, line).
 
     A good line, once trimmed and split on runs of white space, has exactly
-    five fields whose first, fourth and fifth are decimal integers. Event time
+    five fields whose first, fourth and fifth are decimal integers, the first
+    within the years 1 to 9999. Event time
     is the epoch milliseconds as a timestamp and ``date`` its UTC day. All
     other lines, empty ones included, are rejects (record_id and line). Works
     on batch and streaming frames alike.
     """
     parsed = _parsed(log).withColumn("ok", _good())
-    event_time = F.timestamp_millis(F.get(F.col("f"), 0).cast("long"))
+    event_time = F.timestamp_millis(F.when(F.col("ok"), F.get(F.col("f"), 0).try_cast("long")))
     clicks = parsed.where(F.col("ok")).select(
         "record_id", "arrival_time", event_time.alias("event_time"),
         F.to_date(event_time).alias("date"),

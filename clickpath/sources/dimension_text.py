@@ -8,6 +8,7 @@ text ``null`` is a null. Quoting is switched off so that JSON attribute text
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickpath.schemas import PRODUCT_INFO, USER_INFO
@@ -19,7 +20,12 @@ TEXT_OPTIONS = {"sep": "|", "header": "false", "nullValue": "null", "quote": "\u
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.options(**TEXT_OPTIONS).schema(schema).csv(path)
+    """Typed rows of pipe-delimited files. An empty field is empty text, not a
+    null; a field that does not fit its type is null."""
+    fields = F.split("value", r"\|", len(schema.fields))
+    return spark.read.text(path).select([
+        F.when(F.get(fields, i) != "null", F.get(fields, i)).try_cast(f.dataType).alias(f.name)
+        for i, f in enumerate(schema.fields)])
 
 
 def read_user_text(spark: SparkSession, path: str) -> DataFrame:
@@ -32,4 +38,5 @@ def read_product_text(spark: SparkSession, path: str) -> DataFrame:
 
 def write_delimited(df: DataFrame, path: str) -> None:
     """Write a frame in the same delimited layout (used to land dimension extracts)."""
-    df.write.mode("errorifexists").options(**TEXT_OPTIONS).csv(path)
+    fields = [F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in df.columns]
+    df.select(F.concat_ws("|", *fields).alias("value")).write.mode("errorifexists").text(path)

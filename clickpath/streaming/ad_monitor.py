@@ -52,6 +52,8 @@ CLICK_TREND = struct(("date", S), ("ad_id", L), ("minute", S), ("click_count", L
 CLEAN_CLICKS = struct(("record_id", L), ("batch_start", TS), ("event_time", TS), ("date", D),
                       ("province", S), ("city", S), ("user_id", L), ("ad_id", L))
 REJECTS = struct(("record_id", L), ("arrival_time", TS), ("line", S))
+LATE_CLICKS = struct(("record_id", L), ("batch_start", TS), ("watermark", TS), ("event_time", TS),
+                     ("date", D), ("province", S), ("city", S), ("user_id", L), ("ad_id", L))
 PROGRESS = struct(("max_event_time", TS),)
 
 
@@ -61,24 +63,15 @@ class MonitorSettings:
     threshold: int = ads.DEFAULT_THRESHOLD
     top_k: int = 3
     trend_span_minutes: int = ads.DEFAULT_TREND_SPAN_MINUTES
-    # Opt-in event-time watermark: clicks older than (newest event time of
-    # earlier batches - delay) are ignored, and their days are never rewritten.
+    # Opt-in event-time watermark: the totals ignore clicks older than (newest
+    # event time of earlier batches - delay); such clicks are listed instead.
     watermark_seconds: int | None = None
     keep_clean_clicks: bool = False
-    # Per-user counts are stored in (day, user-hash bucket) partitions and a
-    # batch rewrites the buckets of the users it saw. More buckets pay off
-    # when batches touch few users relative to a day's; 1 keeps whole days.
-    user_buckets: int = 1
     # Called as after_write(batch_id, table_name) once each table of a batch
     # is committed: a hook for progress reporting and monitoring.
     after_write: Callable[[int, str], None] | None = None
 
 
-def _user_bucket_part(buckets: int) -> F.Column:
-    return F.concat_ws("_", F.col("date").cast("string"),
-                       F.pmod(F.xxhash64(F.col("user_id")), F.lit(buckets)).cast("string"))
-
-
 def ad_click_source(spark: SparkSession, folder: str, pattern: str = "*",
                     files_per_trigger: int | None = None) -> DataFrame:
     """Stream the ad-click records (record_id, arrival_time, line) landing in ``folder``.
@@ -123,14 +116,15 @@ class AdMonitor:
         def table(name, schema, part=None, append_only=False):
             return VersionedTable(spark, f"{self.out_dir}/{name}", schema, part, append_only)
 
-        self.user_counts = table("ad_user_click_count", USER_COUNTS,
-                                 _user_bucket_part(self.settings.user_buckets))
+        # Increments of each batch; a user's count is their sum.
+        self.user_counts = table("ad_user_click_count", USER_COUNTS, "date", append_only=True)
         self.blacklist = table("ad_blacklist", BLACKLIST, None, append_only=True)
         self.ad_stat = table("ad_stat", AD_STAT, "date")
         self.province_top3 = table("ad_province_top3", PROVINCE_TOP3, "date")
         self.click_trend = table("ad_click_trend", CLICK_TREND, day_of_minute)
         self.rejects = table("rejects", REJECTS, None, append_only=True)
         self.clean_clicks = table("clean_clicks", CLEAN_CLICKS, "date", append_only=True)
+        self.late_clicks = table("late_clicks", LATE_CLICKS, "date", append_only=True)
         self.progress = table("progress", PROGRESS, None)
 
     def _write(self, table: VersionedTable, name: str, df: DataFrame, version: int) -> None:
@@ -148,37 +142,34 @@ class AdMonitor:
         interval = F.lit(s.interval_seconds)
         logical = F.floor(F.unix_micros("arrival_time") / F.lit(1_000_000) / interval)
         clicks = clicks.withColumn("lb", logical.cast("long"))
-        if s.watermark_seconds is not None:
-            clicks = self._apply_watermark(clicks, previous, version)
         clicks = clicks.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self._process_clicks(clicks, version, previous)
         finally:
             clicks.unpersist()
 
-    def _apply_watermark(self, clicks: DataFrame, previous: int, version: int) -> DataFrame:
-        newest = self.progress.read(as_of=previous).collect()
-        seen = newest[0]["max_event_time"] if newest else None
-        batch_max = clicks.select(F.max("event_time")).collect()[0][0]
-        candidates = [t for t in (seen, batch_max) if t is not None]
-        self.progress.write(self.spark.createDataFrame(
-            [(max(candidates) if candidates else None,)], PROGRESS), version)
-        if seen is None:
-            return clicks
-        limit = F.lit(seen) - F.make_interval(secs=F.lit(self.settings.watermark_seconds))
-        return clicks.where(F.col("event_time") >= limit)
+    def _watermarks(self, clicks: DataFrame, previous: int, version: int) -> DataFrame:
+        """(lb, watermark) of this micro-batch's logical batches: the newest event
+        time of all batches before each one, less the delay; null before any click."""
+        seen = self.progress.read(as_of=previous).agg(F.max("max_event_time")).first()[0]
+        seen = F.lit(seen).cast("timestamp")
+        per_batch = clicks.groupBy("lb").agg(F.max("event_time").alias("newest"))
+        self.progress.write(per_batch.agg(F.greatest(F.max("newest"), seen).alias("max_event_time")), version)
+        before = Window.orderBy("lb").rowsBetween(Window.unboundedPreceding, -1)
+        delay = F.make_interval(secs=F.lit(self.settings.watermark_seconds))
+        return per_batch.select("lb", (F.greatest(F.max("newest").over(before), seen) - delay).alias("watermark"))
 
     def _process_clicks(self, clicks: DataFrame, version: int, previous: int) -> None:
         s = self.settings
-        user_parts = [r[0] for r in clicks.select(self.user_counts.part_value()).distinct().collect()]
-        days = sorted({p.rsplit("_", 1)[0] for p in user_parts})
+        days = sorted(r[0] for r in clicks.select(self.user_counts.part_value()).distinct().collect())
 
         # Running user counts, cumulated over the logical batches of this
         # micro-batch on top of the stored totals.
         per_batch = (clicks.groupBy(*AD_USER_CLICK_COUNT_KEY, "lb")
                      .agg(F.count(F.lit(1)).alias("n")))
-        stored_counts = self.user_counts.read(as_of=previous, parts=user_parts)
-        base = stored_counts.withColumnRenamed("click_count", "base")
+        stored = self.user_counts.read(as_of=previous, parts=days)
+        base = (stored.join(per_batch.select(*AD_USER_CLICK_COUNT_KEY).distinct(), AD_USER_CLICK_COUNT_KEY, "left_semi")
+                .groupBy(*AD_USER_CLICK_COUNT_KEY).agg(F.sum("click_count").alias("base")))
         running = per_batch.join(base, AD_USER_CLICK_COUNT_KEY, "left").withColumn(
             "base", F.coalesce("base", F.lit(0)))
         w = (Window.partitionBy(*AD_USER_CLICK_COUNT_KEY).orderBy("lb")
@@ -191,10 +182,8 @@ class AdMonitor:
             "user_id", F.timestamp_seconds(F.col("lb") * F.lit(s.interval_seconds))
             .alias("listed_after"))
         new_listed = new_listed.persist()
-        totals = running.groupBy(*AD_USER_CLICK_COUNT_KEY).agg(
-            (F.max("base") + F.sum("n")).cast("long").alias("click_count"))
-        self._write(self.user_counts, "ad_user_click_count",
-                    ads.upsert(stored_counts, totals, AD_USER_CLICK_COUNT_KEY), version)
+        increments = running.groupBy(*AD_USER_CLICK_COUNT_KEY).agg(F.sum("n").alias("click_count"))
+        self._write(self.user_counts, "ad_user_click_count", increments, version)
         self._write(self.blacklist, "ad_blacklist", new_listed, version)
         running.unpersist()
 
@@ -206,6 +195,11 @@ class AdMonitor:
                  .where(F.col("listed_lb").isNull() | (F.col("listed_lb") >= F.col("lb"))))
         clean = clean.withColumn(
             "batch_start", F.timestamp_seconds(F.col("lb") * F.lit(s.interval_seconds)))
+        if s.watermark_seconds is not None:
+            clean = clean.join(self._watermarks(clicks, previous, version), "lb", "left")
+            too_late = F.coalesce(F.col("event_time") < F.col("watermark"), F.lit(False))
+            self._write(self.late_clicks, "late_clicks", clean.where(too_late), version)
+            clean = clean.where(~too_late)
         if s.keep_clean_clicks:
             self._write(self.clean_clicks, "clean_clicks", clean, version)
 
@@ -262,10 +256,13 @@ class AdMonitor:
         return ads.trend_last_span(self.click_trend.read(), self.settings.trend_span_minutes)
 
     def table(self, name: str) -> DataFrame:
-        return {"ad_user_click_count": self.user_counts, "ad_blacklist": self.blacklist,
+        if name == "ad_user_click_count":
+            return (self.user_counts.read().groupBy(*AD_USER_CLICK_COUNT_KEY)
+                    .agg(F.sum("click_count").alias("click_count")))
+        return {"ad_blacklist": self.blacklist,
                 "ad_stat": self.ad_stat, "ad_province_top3": self.province_top3,
                 "ad_click_trend": self.click_trend, "rejects": self.rejects,
-                "clean_clicks": self.clean_clicks}[name].read()
+                "clean_clicks": self.clean_clicks, "late_clicks": self.late_clicks}[name].read()
 
 
 def _parse(records: DataFrame) -> tuple[DataFrame, DataFrame]:

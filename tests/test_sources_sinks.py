@@ -1,14 +1,19 @@
 """Raw-file readers, the external catalog and the result-table writers."""
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
+from clickpath.operators.products import label_product_status
+from clickpath.operators.tasks import parse_task_params
+from clickpath.plans.loads import ingest_action_lines
 from clickpath.schemas import PRODUCT_INFO, USER_INFO, USER_VISIT_ACTION
-from clickpath.sinks.tables import insert_missing, read_task_table, replace_task_partition
+from clickpath.sinks.tables import insert_missing, read_task_table, replace_task_rows
 from clickpath.sinks.versioned import VersionedTable
 from clickpath.sources import catalog, dimension_text
-from clickpath.sources.action_lines import read_action_text
+from clickpath.sources.action_lines import parse_action_lines, read_action_text
+from clickpath.sources.ad_lines import parse_ad_clicks
 from clickpath.schemas import struct, L, S
 
 
@@ -63,14 +68,53 @@ def test_catalog_registration(spark, scratch):
     assert joined[0].extend_info == '{"product_status": 1}'
 
 
-def test_task_partition_replace(spark, scratch):
+def test_task_rows_are_replaced_per_task(spark, scratch):
     path = f"{scratch}/t"
-    first = spark.createDataFrame([(1, "a"), (2, "b")], "task_id int, v string")
-    replace_task_partition(first, path)
-    replace_task_partition(spark.createDataFrame([(1, "c")], "task_id int, v string"), path)
-    got = sorted(map(tuple, read_task_table(spark, path, first.schema).collect()))
-    assert got == [(1, "c"), (2, "b")]
-    assert read_task_table(spark, path, first.schema, [2]).count() == 1
+    rows = lambda *r: spark.createDataFrame(list(r), "task_id int, v string")
+    stored = lambda: sorted(map(tuple, read_task_table(spark, path, rows().schema).collect()))
+    with ThreadPoolExecutor(2) as jobs:  # two tasks' jobs at the same time
+        list(jobs.map(lambda t: replace_task_rows(rows((t, "a")), path, t), (1, 2)))
+    assert stored() == [(1, "a"), (2, "a")]
+    replace_task_rows(rows((1, "c")), path, 1)
+    assert stored() == [(1, "c"), (2, "a")]
+    replace_task_rows(rows(), path, 1)  # a rerun that selects nothing
+    assert stored() == [(2, "a")]
+    assert read_task_table(spark, path, rows().schema, [1]).count() == 0
+
+
+def test_strict_parsing(spark, scratch):
+    # Made-up malformed inputs.
+    texts = ['{"ages": [20, 30]} xyz', "{'ages': [20, 30]}", '{"ages": [20, 30]}']
+    tasks = spark.createDataFrame([(i, "session", t) for i, t in enumerate(texts)], "task_id int, task_type string, task_param string")
+    assert [r.parse_ok for r in parse_task_params(tasks).orderBy("task_id").collect()] == [False, False, True]
+    status = ["NaN", '"NaN"', '"1d"', '"1.5"', "1} x", '"1"', "0", "1.5", "true", "null"]
+    products = spark.createDataFrame([(i, "p", f'{{"product_status": {s}}}') for i, s in enumerate(status)],
+                                     "product_id long, product_name string, extend_info string")
+    got = [r.product_status for r in label_product_status(products).orderBy("product_id").collect()]
+    assert got == [None] * 5 + ["第三方", "自营", "第三方", None, None]
+    line = "2024-01-01|7|s1|3|2024-01-01 10:00:00|null|4|9|null|null|null|null|2"
+    lines = [line + "\r", line + "\r\r", line.replace("|7|", "|7\r|")]
+    typed, rejects = parse_action_lines(spark.createDataFrame([(i, "f", t) for i, t in enumerate(lines)], "line_id long, file_name string, line string"))
+    assert [r.line_id for r in typed.collect()] == [0] and rejects.count() == 2
+    now = dt.datetime(2024, 1, 1)
+    clicks, rejects = parse_ad_clicks(spark.createDataFrame(
+        [(1, now, "99999999999999999 P C 1 1"), (2, now, "1704067200000 P C 1 1")], "record_id long, arrival_time timestamp, line string"))
+    assert [r.record_id for r in clicks.collect()] == [2] and [r.record_id for r in rejects.collect()] == [1]
+
+
+def test_ingest_returns_its_own_load(spark, scratch):
+    good = "2024-01-01|7|s1|3|2024-01-01 10:00:00|null|4|9|null|null|null|null"
+    load = lambda *lines: ingest_action_lines(spark, spark.createDataFrame([(i, "f", t) for i, t in enumerate(lines)], "line_id long, file_name string, line string"), f"{scratch}/log")
+    assert load("bad").count() == 0
+    assert load(good, "bad").count() == 1 and load(good).count() == 1
+    assert spark.read.parquet(f"{scratch}/log/user_visit_action").count() == 2
+
+
+def test_empty_text_survives_delimited_files(spark, scratch):
+    rows = spark.createDataFrame([(1, "", None), (2, " x ", "{}")], PRODUCT_INFO)
+    dimension_text.write_delimited(rows, f"{scratch}/products")
+    back = dimension_text.read_product_text(spark, f"{scratch}/products")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
 
 
 def test_insert_missing_null_safe(spark, scratch):

@@ -126,6 +126,26 @@ def test_watermark_ignores_very_late_clicks(spark, tmp_path):
         (dt.date(2024, 1, 3), 2)]
 
 
+def test_log_as_one_file_or_a_folder(spark, folder, tmp_path):
+    log = spark.read.parquet(f"{folder}/ad_click_log.parquet")
+    log.repartition(3).write.parquet(f"{tmp_path}/in/ad_click_log.parquet")
+    one, parts = (run_ad_monitor(spark, f, out_dir=f"{tmp_path}/{i}") for i, f in enumerate((folder, f"{tmp_path}/in")))
+    assert one.table("ad_stat").count() > 0
+    assert sorted(rows_of_spark(one.table("ad_stat"))) == sorted(rows_of_spark(parts.table("ad_stat")))
+
+
+def test_watermark_within_one_micro_batch(spark, tmp_path):
+    # Made-up clicks of two logical batches in one file; the second brings one two days late.
+    t = dt.datetime(2024, 1, 3, 12, 0)
+    millis = lambda at: int(at.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+    rows = [(1, t, f"{millis(t)} P C 1 1"), (2, t + dt.timedelta(minutes=5), f"{millis(t - dt.timedelta(days=2))} P C 2 1")]
+    spark.createDataFrame(rows, AD_CLICK_LOG).coalesce(1).write.parquet(f"{tmp_path}/in")
+    m = run_ad_monitor(spark, f"{tmp_path}/in", "*.parquet", MonitorSettings(watermark_seconds=86400), f"{tmp_path}/out")
+    assert [(r.record_id, r.watermark) for r in m.table("late_clicks").collect()] == [(2, t - dt.timedelta(days=1))]
+    assert [r.click_count for r in m.table("ad_stat").collect()] == [1]
+    assert m.table("ad_user_click_count").count() == 2  # late clicks still count toward the blacklist
+
+
 def test_click_stream_equals_batch_parse_across_restart(spark, folder, landed, tmp_path):
     out = str(tmp_path / "clicks")
     stream_ad_clicks(spark, landed, "*.parquet", out, files_per_trigger=2)
