@@ -8,8 +8,8 @@ out of three partitions, which hold more elements each. Of its signatures a set
 keeps the heaviest, just enough that one shared signature is always left.
 
 Each set is first compared with one other that shares a signature. Only where a
-signature still holds unconnected sets are more of them compared, so a large
-group of near copies costs about one comparison per member.
+signature still holds unconnected sets are more of them compared, and there small
+sketches rule out most pairs before any sets are fetched.
 """
 
 from __future__ import annotations
@@ -99,14 +99,24 @@ def _sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def _hashes(docs: DataFrame, words: int) -> DataFrame:
-    """(key, hashes) for docs (key, text)."""
+    """(key, n, hashes, sketch) for docs (key, text): each set, and 512 bits that say whether an odd number of its elements falls there."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
-            sets = [s.tobytes() for _, part in chunks(batch["text"].to_pylist()) for s in shingle_sets(part, words, hasher)]
-            yield pa.RecordBatch.from_arrays([batch["key"], pa.array(sets, pa.binary())], ["key", "hashes"])
+            sets = [s for _, part in chunks(batch["text"].to_pylist()) for s in shingle_sets(part, words, hasher)]
+            odd = [np.bincount((mix(s) >> np.uint64(55)).astype(np.int64), minlength=512) % 2 for s in sets]
+            yield pa.RecordBatch.from_arrays(
+                [batch["key"], pa.array(map(len, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary()),
+                 pa.array([np.packbits(o.astype(np.uint8)).view(np.int64) for o in odd], pa.list_(pa.int64()))],
+                ["key", "n", "hashes", "sketch"])
+
+    return docs.mapInArrow(run, "key long, n long, hashes binary, sketch array<long>")
+
 
-    return docs.mapInArrow(run, "key long, hashes binary")
+def _may_be_similar(percent: int) -> F.Column:
+    """Whether the sketches of key and head differ in no more bits than similar sets of their sizes differ in elements."""
+    differing = sum(F.bit_count(F.get("sketch", i).bitwiseXOR(F.get("other_sketch", i))) for i in range(8))
+    return differing * (100 + percent) <= (F.col("n") + F.col("other_n")) * (100 - percent)
 
 
 def _similar(pairs: DataFrame, hashes: DataFrame, percent: int) -> DataFrame:
@@ -153,9 +163,11 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     unsettled, leaders = _unsettled(members, labels), 1
     while not unsettled.isEmpty():
         order = Window.partitionBy("signature").orderBy("key")
+        unsettled = unsettled.join(hashes.select("key", "n", "sketch"), "key")
         heads = (unsettled.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= leaders)
-                 .select("signature", F.col("key").alias("head"), F.col("component").alias("other"))).checkpoint()
-        pairs = (unsettled.join(heads, "signature").filter("component <> other")
+                 .select("signature", F.col("key").alias("head"), F.col("component").alias("other"),
+                         F.col("n").alias("other_n"), F.col("sketch").alias("other_sketch"))).checkpoint()
+        pairs = (unsettled.join(heads, "signature").filter((F.col("component") != F.col("other")) & _may_be_similar(percent))
                  .select(F.least("key", "head").alias("a"), F.greatest("key", "head").alias("b")).distinct())
         links = links.unionByName(_similar(pairs, hashes, percent)).checkpoint()
         labels = connected_components(links).checkpoint()
