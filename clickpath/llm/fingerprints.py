@@ -12,11 +12,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from clickpath.llm.text import mix
 
@@ -114,8 +112,6 @@ def add_fingerprints(df: DataFrame, **columns: str) -> DataFrame:
     return source.mapInArrow(run, schema)
 
 
-@F.pandas_udf(DoubleType())
-def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
+def share(a: str, b: str) -> float:
     """Share of the sampled characters in which two fingerprints agree: 0 to 1."""
-    one, two = (np.frombuffer("".join(x).encode("ascii"), np.uint8).reshape(-1, SAMPLES) for x in (a, b))
-    return pd.Series((one == two).mean(axis=1))
+    return float(np.mean(np.frombuffer(a.encode("ascii"), np.uint8) == np.frombuffer(b.encode("ascii"), np.uint8)))
