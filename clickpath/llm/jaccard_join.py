@@ -173,7 +173,7 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
         labels = connected_components(links).checkpoint()
         compared = heads.select("signature", F.col("head").alias("key"))
         unsettled = _unsettled(unsettled.select("signature", "key").join(compared, ["signature", "key"], "left_anti"), labels)
-        leaders *= 8
+        leaders *= 64
     by_key = _labelled(first, labels, "key")
     names = by_key.groupBy("component").agg(F.min("id").alias("component_id"))
     classes = by_key.join(names, "component").select("key", "component_id")
