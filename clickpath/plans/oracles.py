@@ -450,6 +450,34 @@ HOT_PRODUCTS_JOB_SQL = _with(
   product_status, city_names FROM ranked WHERE rank <= 3"""
 
 
+def _listed_categories(column):
+    return f"""SELECT session_id, try_cast(trim(id) AS BIGINT) AS category_id, action_time AS t
+ FROM (SELECT session_id, action_time, unnest(string_split({column}, ',')) AS id FROM user_visit_action)
+ WHERE regexp_full_match(trim(id), '[+-]?[0-9]+')"""
+
+
+CATEGORY_PURCHASE_FUNNEL_SQL = f"""WITH clicked AS (
+ SELECT session_id, click_category_id AS category_id, min(action_time) AS t
+ FROM user_visit_action WHERE click_category_id IS NOT NULL GROUP BY ALL),
+ordered AS (SELECT e.session_id, e.category_id, min(e.t) AS t FROM ({_listed_categories("order_category_ids")}) e
+ JOIN clicked s USING (session_id, category_id) WHERE e.t >= s.t GROUP BY ALL),
+paid AS (SELECT e.session_id, e.category_id, min(e.t) AS t FROM ({_listed_categories("pay_category_ids")}) e
+ JOIN ordered s USING (session_id, category_id) WHERE e.t >= s.t GROUP BY ALL)
+SELECT category_id, count(*) AS clicked_sessions,
+ (SELECT count(*) FROM ordered o WHERE o.category_id = c.category_id) AS ordered_sessions,
+ (SELECT count(*) FROM paid p WHERE p.category_id = c.category_id) AS paid_sessions
+FROM clicked c GROUP BY category_id"""
+
+DAILY_TOP_KEYWORDS_SQL = r"""SELECT * FROM (
+ SELECT date, CAST(row_number() OVER (PARTITION BY date ORDER BY user_count DESC, search_count DESC, keyword) AS INT) AS rank,
+  keyword, user_count, search_count
+ FROM (SELECT CAST(action_time AT TIME ZONE 'UTC' AS DATE) AS date,
+   trim(regexp_replace(lower(search_keyword), '[ \t\r\n]+', ' ', 'g')) AS keyword,
+   count(DISTINCT user_id) AS user_count, count(*) AS search_count
+  FROM user_visit_action WHERE search_keyword IS NOT NULL GROUP BY ALL) WHERE keyword <> '')
+WHERE rank <= 10"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Report name -> DuckDB SQL giving the same rows (order aside)."""
     return {
@@ -497,6 +525,8 @@ def oracle_queries() -> dict[str, str]:
         "session_analysis_job": SESSION_ANALYSIS_JOB_SQL,
         "page_conversion_job": PAGE_CONVERSION_JOB_SQL,
         "hot_products_job": HOT_PRODUCTS_JOB_SQL,
+        "category_purchase_funnel": CATEGORY_PURCHASE_FUNNEL_SQL,
+        "daily_top_keywords": DAILY_TOP_KEYWORDS_SQL,
         "task_top_categories": TASK_TOP_CATEGORIES_SQL,
         "task_session_profile": TASK_SESSION_PROFILE_SQL,
         "task_page_conversion_all": TASK_PAGE_CONVERSION_ALL_SQL,
