@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BLOCK = 512
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of edges (a, b); a component is named for its smallest node.
@@ -28,3 +30,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         seen = now
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b").distinct())
+
+
+def unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """members (bucket, key, ...) plus their component, of the buckets whose keys `labels` does not connect yet.
+
+    A key without links is a component of its own.
+    """
+    named = (members.join(labels.select(F.col("node").alias("key"), F.col("component").alias("__c")), "key", "left")
+             .withColumn("component", F.coalesce("__c", "key")).drop("__c"))
+    split = (named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"))
+             .filter("low <> high").select("bucket", "size"))
+    return named.join(split, "bucket")
+
+
+def pairs_between_components(members: DataFrame, alike: Column) -> DataFrame:
+    """Distinct pairs (a, b), a < b, that share a bucket of `unsettled` members but no component, and for which `alike` holds.
+
+    `alike` compares the columns of x with those of y inside the join, so other
+    pairs are never written. A bucket is cut into blocks of about BLOCK members
+    and every two blocks meet under a join key of their own, so a large bucket
+    spreads over many tasks.
+    """
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    held = members.withColumn("block", F.pmod(F.xxhash64("key"), blocks).cast("int"))
+    row = F.struct(*[c for c in members.columns if c not in ("bucket", "size")])
+    x = held.select("bucket", F.col("block").alias("i"), F.explode(F.sequence("block", blocks - 1)).alias("j"), row.alias("x"))
+    y = held.select("bucket", F.explode(F.sequence(F.lit(0), "block")).alias("i"), F.col("block").alias("j"), row.alias("y"))
+    once = (F.col("i") < F.col("j")) | (F.col("x.key") < F.col("y.key"))
+    return (x.join(y, ["bucket", "i", "j"]).filter(once & (F.col("x.component") != F.col("y.component")) & alike)
+            .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct())

@@ -7,9 +7,9 @@ number of differing elements grows with it, and small sets use subsets of two
 out of three partitions, which hold more elements each. Of its signatures a set
 keeps the heaviest, just enough that one shared signature is always left.
 
-Each set is first compared with one other that shares a signature. Only where a
-signature still holds unconnected sets are more of them compared, and there small
-sketches rule out most pairs before any sets are fetched.
+Each set is first compared with one other of every signature it has. Where a
+signature still holds unconnected sets, all of those are compared. Small sketches
+rule out most pairs before any sets are fetched.
 """
 
 from __future__ import annotations
@@ -20,9 +20,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from clickpath.llm.components import connected_components
+from clickpath.llm.components import connected_components, pairs_between_components, unsettled
 from clickpath.llm.text import WordHasher, chunks, mix, ngrams
 
 GROWTH = 1.5
@@ -114,9 +113,9 @@ def _hashes(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _may_be_similar(percent: int) -> F.Column:
-    """Whether the sketches of key and head differ in no more bits than similar sets of their sizes differ in elements."""
-    differing = sum(F.bit_count(F.get("sketch", i).bitwiseXOR(F.get("other_sketch", i))) for i in range(8))
-    return differing * (100 + percent) <= (F.col("n") + F.col("other_n")) * (100 - percent)
+    """Whether the sketches of x and y differ in no more bits than similar sets of their sizes differ in elements."""
+    differing = sum(F.bit_count(F.get("x.sketch", i).bitwiseXOR(F.get("y.sketch", i))) for i in range(8))
+    return differing * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent)
 
 
 def _similar(pairs: DataFrame, hashes: DataFrame, percent: int) -> DataFrame:
@@ -148,53 +147,32 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
     sets = _sets(texts, words, percent).checkpoint()
-    uses = sets.select("key", F.explode("signatures").alias("signature"))
-    shared = (uses.groupBy("signature").agg(F.min("key").alias("low"), F.max("key").alias("high"))
-              .filter("low <> high").select("signature"))
-    members = uses.join(shared, "signature").distinct().checkpoint()
+    uses = sets.select("key", F.explode("signatures").alias("bucket"))
+    shared = (uses.groupBy("bucket").agg(F.min("key").alias("low"), F.max("key").alias("high"))
+              .filter("low <> high").select("bucket"))
+    members = uses.join(shared, "bucket").distinct().checkpoint()
     first = sets.groupBy("key").agg(F.min("id").alias("id"))
     wanted = first.join(members.select("key").distinct(), "key", "left_semi")
     hashes = _hashes(texts.join(wanted, "id").select("key", "text"), words).dropDuplicates(["key"]).checkpoint()
 
-    heads = members.groupBy("signature").agg(F.min("key").alias("head"))
-    nearest = members.join(heads, "signature").groupBy("key").agg(F.min("head").alias("head")).filter("key <> head")
-    links = _similar(nearest.select(F.col("head").alias("a"), F.col("key").alias("b")), hashes, percent).checkpoint()
-    labels = connected_components(links).checkpoint()
-    unsettled, leaders = _unsettled(members, labels), 1
-    while not unsettled.isEmpty():
-        order = Window.partitionBy("signature").orderBy("key")
-        unsettled = unsettled.join(hashes.select("key", "n", "sketch"), "key")
-        heads = (unsettled.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= leaders)
-                 .select("signature", F.col("key").alias("head"), F.col("component").alias("other"),
-                         F.col("n").alias("other_n"), F.col("sketch").alias("other_sketch"))).checkpoint()
-        pairs = (unsettled.join(heads, "signature").filter((F.col("component") != F.col("other")) & _may_be_similar(percent))
-                 .select(F.least("key", "head").alias("a"), F.greatest("key", "head").alias("b")).distinct())
-        links = links.unionByName(_similar(pairs, hashes, percent)).checkpoint()
-        labels = connected_components(links).checkpoint()
-        compared = heads.select("signature", F.col("head").alias("key"))
-        unsettled = _unsettled(unsettled.select("signature", "key").join(compared, ["signature", "key"], "left_anti"), labels)
-        leaders *= 64
-    by_key = _labelled(first, labels, "key")
+    sketched = members.join(hashes.select("key", "n", "sketch"), "key").checkpoint()
+    heads = sketched.groupBy("bucket").agg(F.min(F.struct("key", "n", "sketch")).alias("x"))
+    nearest = (sketched.select("bucket", F.struct("key", "n", "sketch").alias("y")).join(heads, "bucket")
+               .filter((F.col("x.key") < F.col("y.key")) & _may_be_similar(percent))
+               .select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct())
+    labels = connected_components(_similar(nearest, hashes, percent))
+    rest = pairs_between_components(unsettled(sketched, labels).checkpoint(), _may_be_similar(percent))
+    links = _similar(rest, hashes, percent).checkpoint()
+    if not links.isEmpty():
+        labels = connected_components(links.union(labels.select("node", "component")))
+    by_key = (first.join(labels.withColumnRenamed("node", "key"), "key", "left")
+              .select("key", "id", F.coalesce("component", "key").alias("component")))
     names = by_key.groupBy("component").agg(F.min("id").alias("component_id"))
     classes = by_key.join(names, "component").select("key", "component_id")
     return (sets.select("id", "n", "key").join(classes, "key", "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")))
 
 
-def _labelled(rows: DataFrame, labels: DataFrame, key: str) -> DataFrame:
-    """rows plus the component of their key: the key itself while it has no links."""
-    return (rows.join(labels.select(F.col("node").alias(key), F.col("component").alias("__c")), key, "left")
-            .withColumn("component", F.coalesce("__c", key)).drop("__c"))
-
-
-def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """(signature, key, component) of the signatures whose members are not all connected yet."""
-    rows = _labelled(members, labels, "key")
-    split = (rows.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .filter("low <> high").select("signature"))
-    return rows.join(split, "signature", "left_semi").select("signature", "key", "component").checkpoint()
-
-
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group all documents that share nine tenths of their three-word shingles."""
     return link_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), words=3, percent=90)

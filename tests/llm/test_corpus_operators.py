@@ -101,6 +101,29 @@ def test_similar_sets_share_a_signature(percent):
                 assert len(np.intersect1d(sign(one), sign(two))), (size, removed, added)
 
 
+def test_all_links_among_edited_copies(spark, monkeypatch):
+    """Copies of one text with different edits share signatures, and only some of them are similar."""
+    monkeypatch.setattr("clickpath.llm.components.BLOCK", 4)
+    draw, base = random.Random(5), [f"w{i}" for i in range(120)]
+    texts = []
+    for _ in range(60):
+        words = list(base)
+        for place in draw.sample(range(120), draw.randint(2, 5)):
+            words[place] = f"x{draw.randrange(10**6)}"
+        texts.append(" ".join(words))
+    sets = [{tuple(w[i : i + 3]) for i in range(len(w) - 2)} for w in map(str.split, texts)]
+    name = list(range(60))
+    for a in range(60):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                low, high = sorted((name[a], name[b]))
+                name = [low if n == high else n for n in name]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in jaccard_join.link_documents(rows, words=3, percent=85).collect()}
+    assert got == dict(enumerate(name))
+    assert 1 < len(set(name)) < 60
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(40).selectExpr("id + 1 as a", "id as b").union(spark.sql("select 90L, 91L union all select 7L, null"))
     got = {r.node: r.component for r in connected_components(edges).collect()}
