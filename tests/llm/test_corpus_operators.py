@@ -163,6 +163,29 @@ def test_repeated_lines(spark, empty):
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_all_links_among_edited_lines(spark):
+    """Lines made up from one line by different edits: some resemble each other but not the first of their band."""
+    draw = random.Random(6)
+    base = "".join(draw.choice("abcdefghij ") for _ in range(150))
+    lines = []
+    for _ in range(60):
+        text = list(base)
+        for place in draw.sample(range(150), draw.randint(1, 5)):
+            text[place] = draw.choice("klmnopqrst")
+        lines.append("".join(text))
+    sets = [{t[i : i + 5] for i in range(len(t) - 4)} for t in lines]
+    name = list(range(60))
+    for a in range(60):
+        for b in range(a):
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                low, high = sorted((name[a], name[b]))
+                name = [low if n == high else n for n in name]
+    rows = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string").select("line_id", F.encode("line", "UTF-16BE").alias("raw"))
+    got = {r.node: r.component for r in line_dedup.similar_lines(rows).collect()}
+    assert {i: got.get(i, i) for i in range(60)} == dict(enumerate(name))
+    assert 1 < len(set(name)) < 60
+
+
 def test_packing_is_a_round_trip(docs, empty):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     got = packing.pack(docs).toPandas()
