@@ -21,6 +21,7 @@ from clickpath.llm.text import mix
 SAMPLES = 256
 LANE = 1 << 14
 CHUNK_CHARS = 1 << 23
+HASHED_CHARS = 1 << 18
 END = 64
 
 
@@ -50,7 +51,10 @@ class Walker:
         """A text is walked in lanes of LANE characters, all lanes of all texts side by side."""
         sizes = np.array([len(t) for t in texts], np.int64)
         chars = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), "<u4")
-        kinds = np.append((mix(chars.astype(np.uint64) + np.uint64(1)) >> np.uint64(58)).astype(np.uint8), np.uint8(END))
+        kinds = np.full(len(chars) + 1, END, np.uint8)
+        for a in range(0, len(chars), HASHED_CHARS):  # a few at a time: hashes take eight bytes a character
+            part = chars[a : a + HASHED_CHARS]
+            kinds[a : a + len(part)] = mix(part.astype(np.uint64) + np.uint64(1)) >> np.uint64(58)
         lanes = np.maximum((sizes + LANE - 1) // LANE, 1)
         owner = np.repeat(np.arange(len(texts)), lanes)
         first_lane = np.cumsum(lanes) - lanes
