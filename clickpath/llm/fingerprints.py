@@ -37,11 +37,11 @@ def _steps(seed: int = 5, most: int = 1 << 40) -> list[np.ndarray]:
 
 
 class Walker:
-    """Fingerprints of texts; the same for every task and run."""
+    """Fingerprints of texts; the same for every task and run. Each number of `walk` gives walks with coins of their own."""
 
-    def __init__(self):
+    def __init__(self, walk: int = 0):
         self.steps = _steps()
-        coins = mix(np.arange(1, 2 * LANE + 1, dtype=np.uint64))
+        coins = mix(np.arange(1, 2 * LANE + 1, dtype=np.uint64) + np.uint64(2 * LANE * walk))
         moves = (coins[:, None] >> np.arange(64, dtype=np.uint64)) & np.uint64(1)
         self.moves = np.concatenate((moves, np.zeros((2 * LANE, 1), np.uint64)), axis=1).astype(np.int32)
         symbols = mix(np.arange(65 * SAMPLES, dtype=np.uint64) + np.uint64(1 << 20)).reshape(SAMPLES, 65)
@@ -83,6 +83,20 @@ class Walker:
         return [raw[i : i + SAMPLES] for i in range(0, len(raw), SAMPLES)]
 
 
+def decoded(column: pa.Array) -> Iterator[list[str]]:
+    """The texts of a binary column in runs of about CHUNK_CHARS characters; null counts as empty."""
+    part, size = [], 0
+    for value in column:
+        text = (value.as_py() or b"").decode("utf-8", "replace")
+        if part and size + len(text) > CHUNK_CHARS:
+            yield part
+            part, size = [], 0
+        part.append(text)
+        size += len(text)
+    if part:
+        yield part
+
+
 def add_fingerprints(df: DataFrame, **columns: str) -> DataFrame:
     """df with text columns replaced by fingerprints: add_fingerprints(df, fingerprint="text").
 
@@ -102,15 +116,7 @@ def add_fingerprints(df: DataFrame, **columns: str) -> DataFrame:
         for batch in batches:
             found = []
             for i in range(len(names)):
-                prints, part, size = [], [], 0
-                for value in batch[f"__text{i}"]:
-                    text = (value.as_py() or b"").decode("utf-8", "replace")
-                    if part and size + len(text) > CHUNK_CHARS:
-                        prints += walker(part)
-                        part, size = [], 0
-                    part.append(text)
-                    size += len(text)
-                found.append(pa.array(prints + (walker(part) if part else []), pa.string()))
+                found.append(pa.array([x for part in decoded(batch[f"__text{i}"]) for x in walker(part)], pa.string()))
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in held), *found], [*held, *names])
 
     return source.mapInArrow(run, schema)

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clickpath.llm import (exact_dedup, fingerprints, jaccard_join, line_dedup, mixing, packing, pii, quality,
+from clickpath.llm import (edit_join, exact_dedup, fingerprints, jaccard_join, line_dedup, mixing, packing, pii, quality,
                            suffix_dedup, toxicity)
 from clickpath.llm.components import connected_components
 
@@ -249,6 +249,36 @@ def test_fingerprints_follow_edits(docs, empty):
     assert fingerprints.add_fingerprints(empty, print="text").count() == 0
 
 
+def edits_between(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_few_edits_are_told_from_many():
+    draw = random.Random(7)
+    for _ in range(300):
+        a, b = ("".join(draw.choice("abc") for _ in range(draw.randrange(20))) for _ in range(2))
+        b = draw.choice([b, a[:9] + b[:2] + a[draw.randrange(9, 14) :]])
+        assert [edit_join.within(a, b, most) for most in range(9)] == [edits_between(a, b) <= most for most in range(9)]
+
+
+def test_documents_few_edits_apart(spark, docs, empty):
+    """Texts made up for the test: copies of one with one more edit each, so that the ends are only linked through others."""
+    draw = random.Random(8)
+    base = "".join(draw.choice("abcdefghij klmnop") for _ in range(600))
+    chain = [base[:50] + "".join("#" if i < 4 * k else c for i, c in enumerate(base[50:])) for k in range(5)]
+    texts = [*chain, chain[2], base[:300] + base[330:], "".join(draw.sample(base, 600)), None, ""]
+    rows = spark.createDataFrame([(i + 3, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in edit_join.similar_documents(rows).collect()}
+    assert got == {**dict.fromkeys(range(3, 9), 3), 9: 9, 10: 10, 11: 11, 12: 11}
+    assert edit_join.similar_documents(docs).count() == len(invented())
+    assert edit_join.similar_documents(empty).count() == 0
+
+
 @pytest.fixture(scope="module")
 def graded(spark):
     """Invented texts: the more marked words, the higher the grade."""
