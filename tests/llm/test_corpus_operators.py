@@ -241,6 +241,17 @@ def test_identifiers(spark, docs):
     assert got[2].spans == [] and [texts[-1][s.start : s.end] for s in got[-1].more] == ["ZX-4455667"]
 
 
+def test_identifiers_of_any_form(spark):
+    # Identifiers made up for the test.
+    texts = [f"You can reach me at {n}@mail.example.com today" for n in "abcdefghijklmnopqrst"]
+    texts += ["just reach me at 555 123 4567 tomorrow", "or reach me at jane(at)mail.example, please", "reach me at (555) 010-9999."]
+    texts += [f"we meet at {w} with 12 others" for w in ("noon", "home", "555 123")]
+    texts += [f"p{k} q{k} {w}" for k in range(40) for w in (f"{k}@mail.example.com", "the", "river", "stone")] + ["reach me at the river"]
+    got = pii.find_identifiers(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.id: [texts[r.id][s.start : s.end] for s in r.more] for r in got if r.more} == {
+        20: ["555 123 4567"], 21: ["jane(at)mail.example"], 22: ["(555) 010-9999"]}
+
+
 def test_fingerprints_follow_edits(docs, empty):
     rows = fingerprints.add_fingerprints(docs.select("doc_id", "text"), print="text").toPandas().set_index("doc_id").print
     like = lambda a, b: np.mean([x == y for x, y in zip(rows[a], rows[b])])
