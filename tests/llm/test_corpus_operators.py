@@ -163,6 +163,12 @@ def test_repeated_lines(spark, empty):
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_lines_of_a_document_without_id(spark):
+    rows = spark.createDataFrame([(None, "a line that both documents have\nonly in the first one"), (1, "a line that both documents have\n0123456789")], "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.drop_repeated_lines(rows).collect()}
+    assert got == {None: ("a line that both documents have\nonly in the first one", 0), 1: ("0123456789", 1)}
+
+
 def test_all_links_among_edited_lines(spark):
     """Lines made up from one line by different edits: some resemble each other but not the first of their band."""
     draw = random.Random(6)
