@@ -44,8 +44,8 @@ def province_totals(city_counts: DataFrame) -> DataFrame:
             .agg(F.sum("click_count").cast("long").alias("click_count")))
 
 
-def province_top_ads(totals: DataFrame, k: int = 3, per_day: bool = True) -> DataFrame:
-    """The k most-clicked ads per (date, province); ties by ad_id.
+def province_top_ads(totals: DataFrame, k: int | None = 3, per_day: bool = True) -> DataFrame:
+    """The k most-clicked ads per (date, province), or all of them ranked; ties by ad_id.
 
     With ``per_day=False`` all of a province's (date, ad) rows are ranked
     together, ties by date then ad_id.
@@ -59,7 +59,7 @@ def province_top_ads(totals: DataFrame, k: int = 3, per_day: bool = True) -> Dat
                                                    F.col("date").asc(), F.col("ad_id").asc())
         cols = ["province", "rank", "date", "ad_id", "click_count"]
     ranked = totals.withColumn("rank", F.row_number().over(w).cast("int"))
-    return ranked.where(F.col("rank") <= k).select(*cols)
+    return (ranked if k is None else ranked.where(F.col("rank") <= k)).select(*cols)
 
 
 def minute_text(minute: Column) -> tuple[Column, Column]:
@@ -75,6 +75,19 @@ def ad_minute_counts(clicks: DataFrame) -> DataFrame:
     return counts.select(date.alias("date"), "ad_id", minute.alias("minute"), "click_count")
 
 
+def trailing_counts(clicks: DataFrame, span_minutes: int = DEFAULT_TREND_SPAN_MINUTES) -> DataFrame:
+    """(window_end, ad_id, click_count): clicks per ad in each window of ``span_minutes`` that ends at a whole minute.
+
+    A window holds its first instant and not its last. Clicks are counted per
+    minute before they are dealt to the windows they fall in.
+    """
+    minute = F.make_interval(mins=F.lit(1))
+    minutes = clicks.groupBy(F.date_trunc("minute", "event_time").alias("start"), "ad_id").agg(F.count(F.lit(1)).alias("n"))
+    ends = F.sequence(F.col("start") + minute, F.col("start") + F.make_interval(mins=F.lit(span_minutes)), minute)
+    return (minutes.select(F.explode(ends).alias("window_end"), "ad_id", "n")
+            .groupBy("window_end", "ad_id").agg(F.sum("n").alias("click_count")))
+
+
 def minute_of(date_text: Column) -> Column:
     return F.to_timestamp(date_text, "yyyyMMddHHmm")
 

@@ -4,7 +4,7 @@ The SQL runs over the stored tables registered as views under their names
 and is written independently of the Spark plans (plain joins, windows and
 scalar subqueries), so that tests can compare the two. Timestamps are
 normalised to UTC wall-clock values. Reports whose rows are open by design
-(random samples, watermark cut-offs) have no SQL here.
+(random samples) have no SQL here.
 """
 
 from __future__ import annotations
@@ -357,6 +357,23 @@ STREAM_BLACKLIST_DETECT_SQL = _STREAM + \
     "SELECT user_id, make_timestamp(listed_lb * 60000000) AS listed_after FROM listed"
 STREAM_BLACKLIST_FILTER_SQL = _STREAM + """SELECT record_id, make_timestamp(lb * 60000000) AS batch_start,
   event_time, date, province, city, user_id, ad_id FROM clean"""
+STREAM_USER_AD_COUNT_CHANGES_SQL = _STREAM + """SELECT make_timestamp(lb * 60000000) AS batch_start, date, user_id,
+  ad_id, n AS new_clicks, cum AS click_count FROM running"""
+# The watermark of a batch is a day before the newest click of all earlier batches.
+_MARKS = """newest AS (SELECT lb, max(event_time) AS t FROM batched GROUP BY 1),
+marks AS (SELECT lb, max(t) OVER (ORDER BY lb ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+  - INTERVAL 1 DAY AS watermark FROM newest)"""
+STREAM_GEO_AD_COUNTS_WATERMARKED_LATE_SQL = _with(AD_CLICKS_CTE, STREAM_CLEAN_CTE, _MARKS) + """SELECT record_id,
+  make_timestamp(lb * 60000000) AS batch_start, watermark, event_time, date, province, city, user_id, ad_id
+  FROM clean JOIN marks USING (lb) WHERE event_time < watermark"""
+STREAM_AD_HOURLY_TREND_SQL = _with(AD_CLICKS_CTE, STREAM_CLEAN_CTE, _MARKS) + """SELECT
+  date_trunc('minute', event_time) + to_minutes(i) AS window_end, ad_id, count(*) AS click_count
+  FROM clean JOIN marks USING (lb), range(1, 61) r(i)
+  WHERE watermark IS NULL OR event_time >= watermark GROUP BY 1, 2"""
+PRODUCT_SALES_STREAM_JOB_SQL = """SELECT CAST(timezone('UTC', action_time) AS DATE) AS date,
+  TRY_CAST(trim(piece, ' ') AS BIGINT) AS product_id, count(*) AS sale_count
+  FROM (SELECT action_time, unnest(string_split(pay_product_ids, ',')) AS piece FROM user_visit_action)
+  WHERE regexp_full_match(trim(piece, ' '), '[0-9]+') AND TRY_CAST(trim(piece, ' ') AS BIGINT) IS NOT NULL GROUP BY 1, 2"""
 STREAM_GEO_AD_COUNTS_SQL = _STREAM + "SELECT * FROM geo"
 STREAM_PROVINCE_TOP_ADS_SQL = _STREAM + "SELECT * FROM top_day"
 STREAM_AD_MINUTE_TREND_SQL = _STREAM + "SELECT * FROM minutes"
@@ -537,6 +554,10 @@ def oracle_queries() -> dict[str, str]:
         "stream_geo_ad_counts": STREAM_GEO_AD_COUNTS_SQL,
         "stream_province_top_ads": STREAM_PROVINCE_TOP_ADS_SQL,
         "stream_ad_minute_trend": STREAM_AD_MINUTE_TREND_SQL,
+        "stream_user_ad_count_changes": STREAM_USER_AD_COUNT_CHANGES_SQL,
+        "stream_geo_ad_counts_watermarked_late": STREAM_GEO_AD_COUNTS_WATERMARKED_LATE_SQL,
+        "stream_ad_hourly_trend": STREAM_AD_HOURLY_TREND_SQL,
+        "product_sales_stream_job": PRODUCT_SALES_STREAM_JOB_SQL,
         "ad_monitor_job": STREAM_GEO_AD_COUNTS_SQL,
         "ad_monitor_restart": STREAM_GEO_AD_COUNTS_SQL,
         "ad_click_stream_ingest": INGEST_AD_CLICK_LINES_SQL,

@@ -18,6 +18,7 @@ from clickpath.sinks.versioned import VersionedTable
 from clickpath.sources.ad_lines import parse_ad_clicks
 from clickpath.streaming.ad_monitor import (REJECTS, AdMonitor, MonitorSettings,
                                             ad_click_source)
+from clickpath.streaming.product_sales import run_product_sales
 
 AD_LOG_FILE = "ad_click_log.parquet"
 
@@ -52,6 +53,11 @@ def stream_user_ad_counts(spark: SparkSession, folder: str) -> DataFrame:
     return run_ad_monitor(spark, folder).table("ad_user_click_count")
 
 
+def stream_user_ad_count_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What each batch changed among the running counts per day, user and ad."""
+    return run_ad_monitor(spark, folder).table("ad_user_count_changes")
+
+
 def stream_blacklist_detect(spark: SparkSession, folder: str) -> DataFrame:
     return run_ad_monitor(spark, folder).table("ad_blacklist")
 
@@ -78,6 +84,12 @@ def stream_geo_ad_counts_watermarked_late(spark: SparkSession, folder: str,
     return run_ad_monitor(spark, folder, settings=settings).table("late_clicks")
 
 
+def stream_ad_hourly_trend(spark: SparkSession, folder: str, watermark_seconds: int = 86400) -> DataFrame:
+    """Per ad and minute, its clean clicks of the hour before, but for those older than the watermark."""
+    settings = MonitorSettings(watermark_seconds=watermark_seconds, keep_hourly_trend=True)
+    return run_ad_monitor(spark, folder, settings=settings).table("ad_hourly_trend")
+
+
 def stream_province_top_ads(spark: SparkSession, folder: str) -> DataFrame:
     return run_ad_monitor(spark, folder).table("ad_province_top3")
 
@@ -90,6 +102,12 @@ def stream_ad_trend_view(spark: SparkSession, folder: str) -> DataFrame:
     return run_ad_monitor(spark, folder).trend_view()
 
 
+def product_sales_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Running sales per day and product, from the streamed action log."""
+    prepare(spark)
+    return run_product_sales(spark, *landing(spark, folder, "user_visit_action.parquet"), work_dir(spark, "product_sales"))
+
+
 CLICKS = AD_CLICK
 
 

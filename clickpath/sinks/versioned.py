@@ -106,12 +106,20 @@ class VersionedTable:
 
     def read(self, as_of: int | None = None, parts: Sequence[str] | None = None) -> DataFrame:
         """The table as of a version (default: newest), optionally some partitions only."""
-        paths = self.paths(as_of, parts)
+        return self._read_paths(self.paths(as_of, parts))
+
+    def _read_paths(self, paths: list[str]) -> DataFrame:
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         df = self.spark.read.schema(self.schema).parquet(*paths)
         return df.select([F.col(f.name) for f in self.schema.fields])
 
+    def read_version(self, version: int, parts: Sequence[str] | None = None) -> DataFrame:
+        """Only what one version wrote, optionally some partitions of it."""
+        folder = self._committed_folders().get(version)
+        found = self._parts_of(folder) if folder else []
+        return self._read_paths([f"{self.root}/{folder}/part={p}" for p in found if parts is None or p in parts])
+
     def part_value(self) -> F.Column:
         if self.partition_column is None:
             return F.lit(ALL)
@@ -143,3 +151,9 @@ class VersionedTable:
                                "set mapreduce.fileoutputcommitter.marksuccessfuljobs to true")
         self._versions[version] = folder
         return True
+
+    def write_stateful(self, batch: DataFrame, version: int) -> None:
+        """Write a micro-batch of a stream that keeps state. When it is replayed its rows
+        are stored already, but it has to run again for its state to be stored too."""
+        if not self.write(batch, version):
+            batch.write.format("noop").mode("overwrite").save()

@@ -34,23 +34,28 @@ def _good() -> F.Column:
     return (F.size("f") == 5) & integer(0) & F.coalesce(millis, F.lit(False)) & integer(3) & integer(4)
 
 
-def parse_ad_clicks(log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clicks, rejects) from an ad-click log of (record_id, arrival_time, line).
+def flag_ad_clicks(log: DataFrame) -> DataFrame:
+    """Every record of an ad-click log of (record_id, arrival_time, line), parsed: ``ok`` tells good lines.
 
     A good line, once trimmed and split on runs of white space, has exactly
     five fields whose first, fourth and fifth are decimal integers, the first
-    within the years 1 to 9999. Event time
-    is the epoch milliseconds as a timestamp and ``date`` its UTC day. All
-    other lines, empty ones included, are rejects (record_id and line). Works
-    on batch and streaming frames alike.
+    within the years 1 to 9999. Event time is the epoch milliseconds as a
+    timestamp and ``date`` its UTC day. The fields of other lines are null.
     """
     parsed = _parsed(log).withColumn("ok", _good())
-    event_time = F.timestamp_millis(F.when(F.col("ok"), F.get(F.col("f"), 0).try_cast("long")))
-    clicks = parsed.where(F.col("ok")).select(
+    good = lambda field: F.when(F.col("ok"), field)
+    event_time = F.timestamp_millis(good(F.get(F.col("f"), 0).try_cast("long")))
+    return parsed.select(
         "record_id", "arrival_time", event_time.alias("event_time"),
         F.to_date(event_time).alias("date"),
-        F.get(F.col("f"), 1).alias("province"), F.get(F.col("f"), 2).alias("city"),
-        F.get(F.col("f"), 3).cast("long").alias("user_id"),
-        F.get(F.col("f"), 4).cast("long").alias("ad_id"))
-    rejects = parsed.where(~F.col("ok")).select("record_id", "arrival_time", "line")
-    return clicks.select(AD_CLICK_COLUMNS), rejects
+        good(F.get(F.col("f"), 1)).alias("province"), good(F.get(F.col("f"), 2)).alias("city"),
+        good(F.get(F.col("f"), 3).try_cast("long")).alias("user_id"),
+        good(F.get(F.col("f"), 4).try_cast("long")).alias("ad_id"), "line", "ok")
+
+
+def parse_ad_clicks(log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clicks, rejects) from an ad-click log: the good lines' fields, and the other
+    lines as they are, empty ones included. Works on batch and streaming frames alike.
+    """
+    records = flag_ad_clicks(log)
+    return records.where("ok").select(AD_CLICK_COLUMNS), records.where(~F.col("ok")).select("record_id", "arrival_time", "line")

@@ -10,6 +10,7 @@ from clickpath.plans.oracles import oracle_queries
 from clickpath.plans.streams import run_ad_monitor, stream_ad_clicks
 from clickpath.schemas import AD_CLICK_LOG
 from clickpath.streaming.ad_monitor import MonitorSettings
+from clickpath.streaming.product_sales import listed_sales, run_product_sales
 from tests.compare import assert_same, duck, rows_of_spark
 from tests.conftest import data_dir
 
@@ -39,12 +40,23 @@ def landed(spark, folder, tmp_path_factory):
 @pytest.fixture(scope="module")
 def monitor(spark, landed, tmp_path_factory):
     out = str(tmp_path_factory.mktemp("monitor"))
-    return run_ad_monitor(spark, landed, "*.parquet", MonitorSettings(keep_clean_clicks=True), out,
-                          files_per_trigger=1)
+    settings = MonitorSettings(keep_clean_clicks=True)
+    return run_ad_monitor(spark, landed, "*.parquet", settings, out, files_per_trigger=1)
+
+
+@pytest.fixture(scope="module")
+def split(spark, folder, tmp_path_factory):
+    """The monitor with a watermark, over files cut so that each 60-second batch may lie in two of them."""
+    root = str(tmp_path_factory.mktemp("split"))
+    log = spark.read.parquet(f"{folder}/ad_click_log.parquet")
+    land(spark, log.where("arrival_time < '2026-03-04'"), f"{root}/in", 7)
+    settings = MonitorSettings(watermark_seconds=86400, keep_hourly_trend=True)
+    return run_ad_monitor(spark, f"{root}/in", "*.parquet", settings, f"{root}/out", files_per_trigger=1)
 
 
 TABLE_ORACLES = {
     "ad_user_click_count": "stream_user_ad_counts",
+    "ad_user_count_changes": "stream_user_ad_count_changes",
     "ad_blacklist": "stream_blacklist_detect",
     "ad_stat": "stream_geo_ad_counts",
     "ad_province_top3": "stream_province_top_ads",
@@ -59,6 +71,16 @@ def test_monitor_tables_match_sql(monitor, folder, table):
     assert_same(monitor.table(table), duck(folder), oracle_queries()[TABLE_ORACLES[table]])
 
 
+@pytest.mark.parametrize("table, sql", [("late_clicks", "stream_geo_ad_counts_watermarked_late"),
+                                        ("ad_hourly_trend", "stream_ad_hourly_trend")])
+def test_watermarked_tables_match_sql(split, folder, table, sql):
+    con = duck(folder)
+    con.sql(f"""CREATE OR REPLACE VIEW ad_click_log AS SELECT * FROM read_parquet('{folder}/ad_click_log.parquet')
+                WHERE arrival_time < TIMESTAMPTZ '2026-03-04 00:00:00+00'""")
+    assert split.table(table).count() > 0
+    assert_same(split.table(table), con, oracle_queries()[sql])
+
+
 def test_trend_view_is_last_hour_of_stored_trend(monitor):
     view = monitor.trend_view().collect()
     newest = max(dt.datetime.strptime(r.date, "%Y%m%d%H%M") for r in monitor.table("ad_click_trend").collect())
@@ -81,7 +103,7 @@ def test_restart_mid_batch_gives_same_tables(spark, landed, monitor, tmp_path):
         run_ad_monitor(spark, landed, "*.parquet", MonitorSettings(after_write=stop), out,
                        files_per_trigger=1)
     resumed = run_ad_monitor(spark, landed, "*.parquet", MonitorSettings(), out, files_per_trigger=1)
-    for table in ("ad_user_click_count", "ad_blacklist", "ad_stat", "ad_province_top3", "ad_click_trend"):
+    for table in ("ad_user_click_count", "ad_user_count_changes", "ad_blacklist", "ad_stat", "ad_province_top3", "ad_click_trend"):
         assert sorted(rows_of_spark(resumed.table(table))) == sorted(rows_of_spark(monitor.table(table))), table
 
 
@@ -146,6 +168,35 @@ def test_watermark_within_one_micro_batch(spark, tmp_path):
     assert m.table("ad_user_click_count").count() == 2  # late clicks still count toward the blacklist
 
 
+def test_a_batch_does_not_move_its_own_watermark(spark, tmp_path):
+    # Made-up clicks of one logical batch in two micro-batches: the first is a day and a half newer.
+    t = dt.datetime(2024, 1, 3, 12, 0)
+    for i, event in enumerate((t, t - dt.timedelta(hours=36))):
+        millis = int(event.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+        rows = [(i, t + dt.timedelta(seconds=i), f"{millis} P C {i} 1")]
+        spark.createDataFrame(rows, AD_CLICK_LOG).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        m = run_ad_monitor(spark, f"{tmp_path}/in", "*.parquet", MonitorSettings(watermark_seconds=86400), f"{tmp_path}/out")
+    assert m.ad_stat.latest_version() == 1
+    assert m.table("late_clicks").count() == 0 and m.table("ad_stat").count() == 2
+
+
+def test_product_sales_match_sql_across_restarts(spark, folder, tmp_path):
+    log = spark.read.parquet(f"{folder}/user_visit_action.parquet").repartition(4)
+    log.where("page_id % 2 = 0").write.parquet(f"{tmp_path}/in")
+    run_product_sales(spark, f"{tmp_path}/in", "*.parquet", f"{tmp_path}/out", files_per_trigger=3)
+    log.where("page_id % 2 = 1").write.mode("append").parquet(f"{tmp_path}/in")
+    sales = run_product_sales(spark, f"{tmp_path}/in", "*.parquet", f"{tmp_path}/out", files_per_trigger=3)
+    assert_same(sales, duck(folder), oracle_queries()["product_sales_stream_job"])
+
+
+def test_listed_sales(spark):
+    # Made-up lists of product ids.
+    lists = ["12, 7", "12,12", "x,5", " 8 ", "99999999999999999999", "", None, "4\n", "-3", "07"]
+    rows = [(dt.datetime(2024, 1, 1, 23, 59), text) for text in lists]
+    found = listed_sales(spark.createDataFrame(rows, "action_time timestamp, pay_product_ids string")).collect()
+    assert sorted(r.product_id for r in found) == [5, 7, 7, 8, 12, 12, 12]
+
+
 def test_click_stream_equals_batch_parse_across_restart(spark, folder, landed, tmp_path):
     out = str(tmp_path / "clicks")
     stream_ad_clicks(spark, landed, "*.parquet", out, files_per_trigger=2)
