@@ -1,25 +1,23 @@
 """Row filters: time range, user segment, known users, flow pages, tasks.
 
-Single-task filters use literal predicates so that Catalyst pushes them into
-the Parquet scan. The all-tasks variant carries each task's bounds as columns:
-the small task table is crossed with the user dimension only, and actions are
-then matched by an equi-join on ``user_id``.
+All predicates are literals, so that Catalyst pushes them into the Parquet scan.
+To serve many tasks at once, a row is marked with the ids of the tasks that
+select it; it is counted under that mark and never copied per task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickpath.functions.timebounds import (parse_bound, time_range_condition,
-                                           time_range_condition_cols)
+from clickpath.functions.timebounds import parse_bound, time_range_condition
 from clickpath.operators.tasks import TaskParams
 
 
-
 def filter_time_range(actions: DataFrame, start: str | None = None,
                       end: str | None = None, delivery_lag_days: int | None = None) -> DataFrame:
     """Keep actions with start <= action_time <= end (date-only end exclusive).
@@ -91,51 +89,34 @@ def filter_by_task(actions: DataFrame, users: DataFrame, task: TaskParams,
     return actions_of_known_users(in_range, selected_users)
 
 
-def _segment_condition_cols() -> Column:
-    """Row-wise segment test for a user row joined to a task row."""
-    def listed(c: str) -> Column:
-        return F.col(c).isNotNull() & (F.size(c) > 0)
+def matching_tasks(conditions: Mapping[int, Column]) -> Column:
+    """The ids of the tasks whose condition holds for a row, as an array."""
+    return F.array_compact(F.array(*[F.when(holds, F.lit(task_id)) for task_id, holds in conditions.items()])).cast("array<int>")
 
-    age_ok = F.col("age").between(F.get(F.col("ages"), 0), F.get(F.col("ages"), 1))
-    cond = F.lit(True)
-    cond = cond & (~listed("ages") | F.coalesce(age_ok, F.lit(False)))
-    for attr, param in (("sex", "genders"), ("professional", "professionals"),
-                        ("city", "cities")):
-        cond = cond & (~listed(param) | F.coalesce(F.array_contains(param, F.col(attr)),
-                                                   F.lit(False)))
-    return cond
 
+def in_task_range(actions: DataFrame, tasks: Sequence[TaskParams]) -> DataFrame:
+    """Actions within the time bounds of some task, with the ids of those tasks as ``tasks``.
+
+    A malformed bound raises an error, as it does for a task alone.
+    """
+    conditions = {t.task_id: time_range_condition(F.col("action_time"), t.start_time, t.end_time) for t in tasks}
+    some = reduce(lambda a, b: a | b, conditions.values(), F.lit(False))
+    return actions.where(some).withColumn("tasks", matching_tasks(conditions))
 
-def task_users(users: DataFrame, tasks: DataFrame, use_segment: bool = True,
-               carry: Sequence[str] = ()) -> DataFrame:
-    """(user_id, task_id, start_time, end_time, page_flow) for every user a task selects.
 
-    ``carry`` names user columns (such as ``city``) to keep on each pair.
+def filter_by_tasks(actions: DataFrame, users: DataFrame, tasks: Sequence[TaskParams]) -> DataFrame:
+    """Actions that some task selects, with the ids of those tasks as ``tasks``.
 
-    ``tasks`` holds parsed parameters (see parse_task_params): a control table of
-    a few analysts' requests, sent to every task and met by users only.
-    """
-    if carry and "user_id" in carry:
-        raise ValueError("user_id is always kept")
-    task_cols = tasks.select("task_id", "ages", "genders", "professionals", "cities",
-                             "start_time", "end_time", "page_flow")
-    cond = _segment_condition_cols() if use_segment else F.lit(True)
-    user_cols = ["user_id", "age", "sex", "professional", "city"]
-    joined = users.select(*user_cols, *[c for c in carry if c not in user_cols]).join(
-        F.broadcast(task_cols), on=cond, how="inner")
-    return joined.select("user_id", "task_id", "start_time", "end_time", "page_flow", *carry)
-
-
-def filter_by_tasks(actions: DataFrame, users: DataFrame, tasks: DataFrame,
-                    use_segment: bool = True, carry: Sequence[str] = ()) -> DataFrame:
-    """Actions selected by each task, tagged with ``task_id``.
-
-    Equi-join of actions to the task-user pairs on ``user_id`` (AQE splits a
-    hot user's partition), then each task's time bounds as a row predicate.
-    The output also carries the task's ``page_flow`` for the funnel.
+    Users are marked with the tasks whose segment they are in, actions with those
+    whose bounds they are in, and one equi-join on ``user_id`` brings the two
+    together: the log is read once, however many tasks there are.
     """
-    pairs = task_users(users, tasks, use_segment, carry)
-    joined = actions.join(pairs, "user_id", "inner")
-    kept = joined.where(time_range_condition_cols(F.col("action_time"), F.col("start_time"),
-                                                  F.col("end_time")))
-    return kept.select("task_id", *actions.columns, "page_flow", *carry)
+    segments = {t.task_id: segment_condition(t.ages, t.genders, t.professionals, t.cities) for t in tasks}
+    marked = users.select("user_id", matching_tasks(segments).alias("segments")).where(F.size("segments") > 0)
+    both = in_task_range(actions, tasks).join(marked, "user_id").withColumn("tasks", F.array_intersect("tasks", "segments"))
+    return both.where(F.size("tasks") > 0).select(*actions.columns, "tasks")
+
+
+def per_task(rows: DataFrame) -> DataFrame:
+    """Rows marked with ``tasks`` as one row for each task, with its ``task_id``."""
+    return rows.select(F.explode("tasks").alias("task_id"), *[c for c in rows.columns if c != "tasks"])

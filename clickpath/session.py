@@ -33,8 +33,10 @@ def build_session(master: str | None = None, app_name: str = "clickpath",
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the session clock to UTC: days, hours and minutes are UTC ones."""
+    """Pin the session clock to UTC: days, hours and minutes are UTC ones. Of a
+    key that JSON text repeats, the last value holds."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 
