@@ -1,13 +1,13 @@
 """Row filters: time range, user segment, known users, flow pages, tasks.
 
 All predicates are literals, so that Catalyst pushes them into the Parquet scan.
-To serve many tasks at once, a row is marked with the ids of the tasks that
-select it; it is counted under that mark and never copied per task.
+To serve many tasks at once, a row is marked with the tasks that select it;
+it is counted under that mark and never copied per task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
 
@@ -89,34 +89,56 @@ def filter_by_task(actions: DataFrame, users: DataFrame, task: TaskParams,
     return actions_of_known_users(in_range, selected_users)
 
 
-def matching_tasks(conditions: Mapping[int, Column]) -> Column:
-    """The ids of the tasks whose condition holds for a row, as an array."""
-    return F.array_compact(F.array(*[F.when(holds, F.lit(task_id)) for task_id, holds in conditions.items()])).cast("array<int>")
+# Tasks per 64-bit word of a mark; the sign bit stays free.
+WORD = 63
 
 
-def in_task_range(actions: DataFrame, tasks: Sequence[TaskParams]) -> DataFrame:
-    """Actions within the time bounds of some task, with the ids of those tasks as ``tasks``.
+def task_mark(conditions: Sequence[Column]) -> Column:
+    """A bit mask of the conditions that hold for a row: a struct of as many 64-bit words as it takes."""
+    bits = [F.when(holds, F.lit(1 << i % WORD)).otherwise(F.lit(0)).cast("long") for i, holds in enumerate(conditions)]
+    words = [reduce(Column.bitwiseOR, bits[i:i + WORD]) for i in range(0, len(bits), WORD)] or [F.lit(0).cast("long")]
+    return F.struct(*[word.alias(f"w{i}") for i, word in enumerate(words)])
 
-    A malformed bound raises an error, as it does for a task alone.
-    """
-    conditions = {t.task_id: time_range_condition(F.col("action_time"), t.start_time, t.end_time) for t in tasks}
-    some = reduce(lambda a, b: a | b, conditions.values(), F.lit(False))
-    return actions.where(some).withColumn("tasks", matching_tasks(conditions))
+
+def _common(a: str, b: str, count: int) -> Column:
+    """The bits that two marks of ``count`` tasks share."""
+    return F.struct(*[F.col(f"{a}.w{i}").bitwiseAND(F.col(f"{b}.w{i}")).alias(f"w{i}") for i in range(max(1, -(-count // WORD)))])
+
+
+def marked(rows: DataFrame, count: int) -> DataFrame:
+    """The rows that at least one of ``count`` tasks selects."""
+    return rows.where(reduce(lambda a, b: a | b, [F.col(f"tasks.w{i}") != 0 for i in range(max(1, -(-count // WORD)))]))
+
+
+def task_range_condition(task: TaskParams) -> Column:
+    """Whether an action is within a task's time bounds; a malformed bound selects nothing."""
+    try:
+        return time_range_condition(F.col("action_time"), task.start_time, task.end_time)
+    except ValueError:
+        return F.lit(False)
+
+
+def in_task_range(actions: DataFrame, tasks: Sequence[TaskParams]) -> DataFrame:
+    """Actions within the time bounds of some task, marked with those tasks as ``tasks``."""
+    conditions = [task_range_condition(t) for t in tasks]
+    some = reduce(lambda a, b: a | b, conditions, F.lit(False))
+    return actions.where(some).withColumn("tasks", task_mark(conditions))
 
 
 def filter_by_tasks(actions: DataFrame, users: DataFrame, tasks: Sequence[TaskParams]) -> DataFrame:
-    """Actions that some task selects, with the ids of those tasks as ``tasks``.
+    """Actions that some task selects, marked with those tasks as ``tasks``.
 
     Users are marked with the tasks whose segment they are in, actions with those
     whose bounds they are in, and one equi-join on ``user_id`` brings the two
     together: the log is read once, however many tasks there are.
     """
-    segments = {t.task_id: segment_condition(t.ages, t.genders, t.professionals, t.cities) for t in tasks}
-    marked = users.select("user_id", matching_tasks(segments).alias("segments")).where(F.size("segments") > 0)
-    both = in_task_range(actions, tasks).join(marked, "user_id").withColumn("tasks", F.array_intersect("tasks", "segments"))
-    return both.where(F.size("tasks") > 0).select(*actions.columns, "tasks")
+    segments = [segment_condition(t.ages, t.genders, t.professionals, t.cities) for t in tasks]
+    selected = marked(users.select("user_id", task_mark(segments).alias("tasks")), len(tasks)).withColumnRenamed("tasks", "segments")
+    both = in_task_range(actions, tasks).join(selected, "user_id").withColumn("tasks", _common("tasks", "segments", len(tasks)))
+    return marked(both, len(tasks)).select(*actions.columns, "tasks")
 
 
-def per_task(rows: DataFrame) -> DataFrame:
+def per_task(rows: DataFrame, tasks: Sequence[TaskParams]) -> DataFrame:
     """Rows marked with ``tasks`` as one row for each task, with its ``task_id``."""
-    return rows.select(F.explode("tasks").alias("task_id"), *[c for c in rows.columns if c != "tasks"])
+    ids = [F.when(F.getbit(F.col(f"tasks.w{i // WORD}"), F.lit(i % WORD)) == 1, F.lit(t.task_id)) for i, t in enumerate(tasks)]
+    return rows.select(F.explode(F.array_compact(F.array(*ids)).cast("array<int>")).alias("task_id"), *[c for c in rows.columns if c != "tasks"])

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.operators import ads, categories
+from clickpath.operators.traffic import DailyTraffic
 from clickpath.schemas import AD_STAT_KEY, DETAIL_COLUMNS, DETAIL_KEY, USER_VISIT_ACTION
 from clickpath.session import prepare, work_dir
 from clickpath.sinks.tables import insert_missing
@@ -45,6 +46,17 @@ def ingest_action_log_lines(spark: SparkSession, folder: str, out_dir: str | Non
     return ingest_action_lines(spark, Tables(spark, folder).action_log_lines, out_dir)
 
 
+def daily_traffic_refresh_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Report the stored log's daily traffic, append the newly landed lines, and refresh the days they touch."""
+    prepare(spark)
+    out_dir = out_dir or work_dir(spark, "daily_traffic")
+    t = Tables(spark, folder)
+    traffic = DailyTraffic(spark, out_dir)
+    traffic.add(t.user_visit_action)
+    traffic.add(ingest_action_lines(spark, t.action_log_lines, out_dir))
+    return traffic.report.read()
+
+
 def ingest_ad_click_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Parse the ad-click log; write rejects (record_id, line); return typed clicks."""
     prepare(spark)

@@ -406,6 +406,11 @@ WHERE n IN (12, 13)
 
 # -- task jobs and all-task reports -----------------------------------------------
 
+DAILY_TRAFFIC_REFRESH_JOB_SQL = f"""SELECT CAST(action_time AS DATE) AS date, count(*) AS action_count,
+  count(DISTINCT session_id) AS session_count, count(DISTINCT user_id) AS user_count
+  FROM (SELECT timezone('UTC', action_time) AS action_time, session_id, user_id FROM user_visit_action
+        UNION ALL SELECT action_time, session_id, user_id FROM ({INGEST_ACTION_LOG_LINES_SQL})) GROUP BY 1"""
+
 TASK_TOP_CATEGORIES_SQL = _with(ACTIONS_CTE, TASKS_CTE, _task_actions(True),
                                 _category_counts("sel", "task_id"),
                                 _top_categories("task_id")) + \
@@ -538,6 +543,7 @@ def oracle_queries() -> dict[str, str]:
         "ad_stat_upsert": AD_CITY_DAILY_COUNTS_SQL,
         "ingest_ad_click_lines": INGEST_AD_CLICK_LINES_SQL,
         "ingest_action_log_lines": INGEST_ACTION_LOG_LINES_SQL,
+        "daily_traffic_refresh_job": DAILY_TRAFFIC_REFRESH_JOB_SQL,
         "session_detail_insert_missing": SESSION_DETAIL_INSERT_MISSING_SQL,
         "session_analysis_job": SESSION_ANALYSIS_JOB_SQL,
         "page_conversion_job": PAGE_CONVERSION_JOB_SQL,

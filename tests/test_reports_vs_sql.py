@@ -50,6 +50,7 @@ BATCH = {
     "ad_stat_upsert": loads.ad_stat_upsert,
     "ingest_ad_click_lines": loads.ingest_ad_click_lines,
     "ingest_action_log_lines": loads.ingest_action_log_lines,
+    "daily_traffic_refresh_job": loads.daily_traffic_refresh_job,
     "session_detail_insert_missing": loads.session_detail_insert_missing,
     "session_analysis_job": jobs.session_analysis_job,
     "page_conversion_job": jobs.page_conversion_job,
