@@ -12,10 +12,11 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.operators import ads, categories
+from clickpath.operators import ads, attribution, categories
 from clickpath.operators.traffic import DailyTraffic
 from clickpath.schemas import AD_STAT_KEY, DETAIL_COLUMNS, DETAIL_KEY, USER_VISIT_ACTION
 from clickpath.session import prepare, work_dir
+from clickpath.sinks.session_log import store_by_session
 from clickpath.sinks.tables import insert_missing
 from clickpath.sinks.versioned import VersionedTable
 from clickpath.sources.action_lines import parse_action_lines
@@ -57,6 +58,39 @@ def daily_traffic_refresh_job(spark: SparkSession, folder: str, out_dir: str | N
     return traffic.report.read()
 
 
+def action_log_compaction_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Merge newly landed lines into the stored log: one row per action, under its own day, stored by session.
+
+    Rows alike in all but the day they were filed under are copies. Writes the
+    merged log as an external table in a database of its own; returns it.
+    """
+    prepare(spark)
+    out_dir = out_dir or work_dir(spark, "compaction")
+    t = Tables(spark, folder)
+    landed = ingest_action_lines(spark, t.action_log_lines, out_dir).drop("line_id")
+    merged = merge_actions(t.user_visit_action.unionByName(landed))
+    database = f"clickpath_log_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE `{database}`")
+    return store_by_session(merged, f"`{database}`.action_log", f"{out_dir}/action_log")
+
+
+def merge_actions(actions: DataFrame) -> DataFrame:
+    """One row per distinct action, dated by its time instead of the day it was filed under."""
+    return actions.withColumn("date", F.to_date("action_time")).distinct()
+
+
+def ad_payment_attribution_job(spark: SparkSession, folder: str, out_dir: str | None = None, hours: int = 24) -> DataFrame:
+    """Credit payments to the ads clicked before them; store the credited ones; clicks, payments and buyers per day and ad."""
+    prepare(spark)
+    out_dir = out_dir or work_dir(spark, "attribution")
+    t = Tables(spark, folder)
+    clicks, _ = parse_ad_clicks(t.ad_click_log)
+    clean = ads.drop_blacklisted(clicks, ads.blacklist_users(ads.daily_user_ad_counts(clicks)))
+    payments = t.user_visit_action.where(F.col("pay_product_ids").isNotNull())
+    attribution.credited_payments(payments, clean, hours).write.parquet(f"{out_dir}/credited_payments")
+    return attribution.ad_payments(clean, spark.read.parquet(f"{out_dir}/credited_payments"))
+
+
 def ingest_ad_click_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Parse the ad-click log; write rejects (record_id, line); return typed clicks."""
     prepare(spark)

@@ -500,6 +500,37 @@ DAILY_TOP_KEYWORDS_SQL = r"""SELECT * FROM (
 WHERE rank <= 10"""
 
 
+_KEYWORD = r"trim(regexp_replace(lower(search_keyword), '[ \t\r\n\x0B\f]+', ' ', 'g'))"
+KEYWORD_CLICK_THROUGH_SQL = f"""WITH searches AS (
+  SELECT session_id, action_time, {_KEYWORD} AS keyword
+  FROM user_visit_action WHERE {_KEYWORD} <> ''),
+clicks AS (SELECT session_id, action_time FROM user_visit_action WHERE click_product_id IS NOT NULL),
+owners AS (SELECT DISTINCT c.session_id, (SELECT max(s.action_time) FROM searches s
+  WHERE s.session_id = c.session_id AND s.action_time <= c.action_time) AS action_time FROM clicks c)
+SELECT keyword, count(*) AS search_count, count(o.session_id) AS clicked_count
+FROM searches s LEFT JOIN owners o ON s.session_id = o.session_id AND s.action_time = o.action_time GROUP BY 1"""
+
+USER_RETENTION_SQL = """WITH active AS (SELECT DISTINCT user_id, CAST(timezone('UTC', action_time) AS DATE) AS day
+  FROM user_visit_action),
+firsts AS (SELECT user_id, min(day) AS cohort_date FROM active GROUP BY 1)
+SELECT cohort_date, CAST(day - cohort_date AS INTEGER) AS day_number,
+  (SELECT count(*) FROM firsts f WHERE f.cohort_date = firsts.cohort_date) AS cohort_users, count(*) AS active_users
+FROM active JOIN firsts USING (user_id) GROUP BY 1, 2"""
+
+ACTION_LOG_COMPACTION_JOB_SQL = f"""SELECT DISTINCT CAST(action_time AS DATE) AS date, * EXCLUDE (date)
+  FROM (SELECT * REPLACE (timezone('UTC', action_time) AS action_time) FROM user_visit_action
+        UNION ALL BY NAME SELECT * EXCLUDE (line_id) FROM ({INGEST_ACTION_LOG_LINES_SQL}))"""
+
+AD_PAYMENT_ATTRIBUTION_JOB_SQL = _ADS + """, payments AS (SELECT row_number() OVER () AS n, user_id,
+  timezone('UTC', action_time) AS at FROM user_visit_action WHERE pay_product_ids IS NOT NULL),
+credited AS (SELECT p.user_id, c.date, c.ad_id FROM payments p JOIN clean c ON p.user_id = c.user_id
+  AND c.event_time <= p.at AND c.event_time >= p.at - INTERVAL 24 HOUR
+  QUALIFY row_number() OVER (PARTITION BY p.n ORDER BY c.event_time DESC, c.record_id DESC) = 1),
+paid AS (SELECT date, ad_id, count(*) AS payment_count, count(DISTINCT user_id) AS buyer_count FROM credited GROUP BY 1, 2)
+SELECT date, ad_id, count(*) AS click_count, coalesce(any_value(payment_count), 0) AS payment_count,
+  coalesce(any_value(buyer_count), 0) AS buyer_count FROM clean LEFT JOIN paid USING (date, ad_id) GROUP BY 1, 2"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Report name -> DuckDB SQL giving the same rows (order aside)."""
     return {
@@ -543,6 +574,10 @@ def oracle_queries() -> dict[str, str]:
         "ad_stat_upsert": AD_CITY_DAILY_COUNTS_SQL,
         "ingest_ad_click_lines": INGEST_AD_CLICK_LINES_SQL,
         "ingest_action_log_lines": INGEST_ACTION_LOG_LINES_SQL,
+        "keyword_click_through": KEYWORD_CLICK_THROUGH_SQL,
+        "user_retention": USER_RETENTION_SQL,
+        "action_log_compaction_job": ACTION_LOG_COMPACTION_JOB_SQL,
+        "ad_payment_attribution_job": AD_PAYMENT_ATTRIBUTION_JOB_SQL,
         "daily_traffic_refresh_job": DAILY_TRAFFIC_REFRESH_JOB_SQL,
         "session_detail_insert_missing": SESSION_DETAIL_INSERT_MISSING_SQL,
         "session_analysis_job": SESSION_ANALYSIS_JOB_SQL,

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickpath.operators import ads, categories, filters, funnel, keywords, products, sampling, sessions
+from clickpath.operators import ads, categories, filters, funnel, keywords, products, retention, sampling, sessions
 from clickpath.operators.tasks import load_task, parse_task_params
 
 from clickpath.session import materialize, prepare, work_dir
@@ -257,3 +257,9 @@ def ad_trend_last_hour(spark, folder, span_minutes: int = ads.DEFAULT_TREND_SPAN
     return ads.trend_last_span(materialize(ad_minute_counts(spark, folder)), span_minutes)
 
 
+def keyword_click_through(spark, folder) -> DataFrame:
+    return keywords.keyword_click_through(_tables(spark, folder).user_visit_action)
+
+
+def user_retention(spark, folder) -> DataFrame:
+    return retention.user_retention(_tables(spark, folder).user_visit_action)

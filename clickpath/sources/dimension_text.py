@@ -13,19 +13,17 @@ from pyspark.sql import types as T
 
 from clickpath.schemas import PRODUCT_INFO, USER_INFO
 
-TEXT_OPTIONS = {"sep": "|", "header": "false", "nullValue": "null", "quote": "\u0000",
-                "escape": "\u0000", "mode": "PERMISSIVE", "ignoreLeadingWhiteSpace": "false",
-                "ignoreTrailingWhiteSpace": "false", "dateFormat": "yyyy-MM-dd",
-                "timestampFormat": "yyyy-MM-dd HH:mm:ss"}
+def delimited_fields(schema: T.StructType) -> list[str]:
+    """SQL for the typed fields of a pipe-delimited line ``value``. An empty field is
+    empty text, not a null; a field that does not fit its type is null."""
+    pieces = f"split(value, '[|]', {len(schema.fields)})"
+    return [f"try_cast(nullif(get({pieces}, {i}), 'null') AS {f.dataType.simpleString()}) AS `{f.name}`"
+            for i, f in enumerate(schema.fields)]
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Typed rows of pipe-delimited files. An empty field is empty text, not a
-    null; a field that does not fit its type is null."""
-    fields = F.split("value", r"\|", len(schema.fields))
-    return spark.read.text(path).select([
-        F.when(F.get(fields, i) != "null", F.get(fields, i)).try_cast(f.dataType).alias(f.name)
-        for i, f in enumerate(schema.fields)])
+    """Typed rows of pipe-delimited files; see delimited_fields."""
+    return spark.read.text(path).selectExpr(*delimited_fields(schema))
 
 
 def read_user_text(spark: SparkSession, path: str) -> DataFrame:

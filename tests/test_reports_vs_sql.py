@@ -50,6 +50,10 @@ BATCH = {
     "ad_stat_upsert": loads.ad_stat_upsert,
     "ingest_ad_click_lines": loads.ingest_ad_click_lines,
     "ingest_action_log_lines": loads.ingest_action_log_lines,
+    "keyword_click_through": reports.keyword_click_through,
+    "user_retention": reports.user_retention,
+    "action_log_compaction_job": loads.action_log_compaction_job,
+    "ad_payment_attribution_job": loads.ad_payment_attribution_job,
     "daily_traffic_refresh_job": loads.daily_traffic_refresh_job,
     "session_detail_insert_missing": loads.session_detail_insert_missing,
     "session_analysis_job": jobs.session_analysis_job,

@@ -5,16 +5,20 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
+from clickpath.operators import funnel, sessions
 from clickpath.operators.products import label_product_status
 from clickpath.operators.tasks import parse_task_params
 from clickpath.plans.loads import ingest_action_lines
 from clickpath.schemas import PRODUCT_INFO, USER_INFO, USER_VISIT_ACTION
+from clickpath.sinks.session_log import store_by_session
 from clickpath.sinks.tables import insert_missing, read_task_table, replace_task_rows
 from clickpath.sinks.versioned import VersionedTable
 from clickpath.sources import catalog, dimension_text
 from clickpath.sources.action_lines import parse_action_lines, read_action_text
 from clickpath.sources.ad_lines import parse_ad_clicks
 from clickpath.schemas import struct, L, S
+from clickpath.sources.tables import Tables
+from tests.conftest import data_dir
 
 
 def write_text(path, lines):
@@ -66,6 +70,20 @@ def test_catalog_registration(spark, scratch):
     joined = spark.sql(f"SELECT p.extend_info FROM `{db}`.user_visit_action a "
                        f"JOIN `{db}`.product_info p ON p.product_id = a.click_product_id").collect()
     assert joined[0].extend_info == '{"product_status": 1}'
+    write_text(f"{scratch}/empty", ["8|||null|null||"])
+    catalog.register_external_tables(spark, db, {"more_users": (f"{scratch}/empty", USER_INFO, "delimited")})
+    assert tuple(catalog.scan(spark, db, "more_users").first()) == (8, "", "", None, None, "", "")
+
+
+def test_reports_over_a_log_stored_by_session_do_not_shuffle(spark, scratch):
+    db = "clickpath_test_" + scratch.rsplit("-", 1)[-1].lower()
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
+    actions = Tables(spark, data_dir("sf0.001")).user_visit_action
+    stored = store_by_session(actions, f"`{db}`.log", f"{scratch}/log", buckets=4)
+    for report in (sessions.session_stats, funnel.page_transitions):
+        shuffles = [report(a)._jdf.queryExecution().executedPlan().toString().count("ENSURE_REQUIREMENTS") for a in (actions, stored)]
+        assert shuffles[0] > 0 and shuffles[1] == 0
+        assert report(stored).exceptAll(report(actions)).count() == report(actions).exceptAll(report(stored)).count() == 0
 
 
 def test_task_rows_are_replaced_per_task(spark, scratch):
