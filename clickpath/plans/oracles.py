@@ -370,6 +370,9 @@ STREAM_AD_HOURLY_TREND_SQL = _with(AD_CLICKS_CTE, STREAM_CLEAN_CTE, _MARKS) + ""
   date_trunc('minute', event_time) + to_minutes(i) AS window_end, ad_id, count(*) AS click_count
   FROM clean JOIN marks USING (lb), range(1, 61) r(i)
   WHERE watermark IS NULL OR event_time >= watermark GROUP BY 1, 2"""
+AD_TOTAL_CORRECTION_JOB_SQL = _STREAM + """SELECT date, province, city, ad_id, count(*) AS old_count,
+  count(*) FILTER (listed_lb IS NULL) AS new_count, count(listed_lb) AS removed_clicks
+  FROM clean LEFT JOIN listed USING (user_id) GROUP BY 1, 2, 3, 4 HAVING count(listed_lb) > 0"""
 PRODUCT_SALES_STREAM_JOB_SQL = """SELECT CAST(timezone('UTC', action_time) AS DATE) AS date,
   TRY_CAST(trim(piece, ' ') AS BIGINT) AS product_id, count(*) AS sale_count
   FROM (SELECT action_time, unnest(string_split(pay_product_ids, ',')) AS piece FROM user_visit_action)
@@ -598,6 +601,7 @@ def oracle_queries() -> dict[str, str]:
         "stream_user_ad_count_changes": STREAM_USER_AD_COUNT_CHANGES_SQL,
         "stream_geo_ad_counts_watermarked_late": STREAM_GEO_AD_COUNTS_WATERMARKED_LATE_SQL,
         "stream_ad_hourly_trend": STREAM_AD_HOURLY_TREND_SQL,
+        "ad_total_correction_job": AD_TOTAL_CORRECTION_JOB_SQL,
         "product_sales_stream_job": PRODUCT_SALES_STREAM_JOB_SQL,
         "ad_monitor_job": STREAM_GEO_AD_COUNTS_SQL,
         "ad_monitor_restart": STREAM_GEO_AD_COUNTS_SQL,

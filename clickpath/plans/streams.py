@@ -18,6 +18,7 @@ from clickpath.sinks.versioned import VersionedTable
 from clickpath.sources.ad_lines import parse_ad_clicks
 from clickpath.streaming.ad_monitor import (REJECTS, AdMonitor, MonitorSettings,
                                             ad_click_source)
+from clickpath.streaming.corrections import remove_users
 from clickpath.streaming.product_sales import run_product_sales
 
 AD_LOG_FILE = "ad_click_log.parquet"
@@ -102,6 +103,14 @@ def stream_ad_trend_view(spark: SparkSession, folder: str) -> DataFrame:
     return run_ad_monitor(spark, folder).trend_view()
 
 
+def ad_total_correction_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Run the ad monitor, then take all clicks of listed users out of its totals; the totals that change."""
+    out_dir = out_dir or work_dir(spark, "ad_correction")
+    monitor = run_ad_monitor(spark, folder, settings=MonitorSettings(keep_clean_clicks=True), out_dir=f"{out_dir}/monitor")
+    tables = {name: monitor.table(name) for name in ("clean_clicks", "ad_stat", "ad_click_trend")}
+    return remove_users(tables, monitor.table("ad_blacklist"), f"{out_dir}/corrected")
+
+
 def product_sales_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     """Running sales per day and product, from the streamed action log."""
     prepare(spark)

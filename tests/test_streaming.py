@@ -10,6 +10,7 @@ from clickpath.plans.oracles import oracle_queries
 from clickpath.plans.streams import run_ad_monitor, stream_ad_clicks
 from clickpath.schemas import AD_CLICK_LOG
 from clickpath.streaming.ad_monitor import MonitorSettings
+from clickpath.streaming.corrections import remove_users
 from clickpath.streaming.product_sales import listed_sales, run_product_sales
 from tests.compare import assert_same, duck, rows_of_spark
 from tests.conftest import data_dir
@@ -81,6 +82,18 @@ def test_watermarked_tables_match_sql(split, folder, table, sql):
     assert_same(split.table(table), con, oracle_queries()[sql])
 
 
+def test_corrected_tables_match_a_final_blacklist(spark, monitor, folder, tmp_path):
+    names = ("clean_clicks", "ad_stat", "ad_click_trend")
+    changes = remove_users({n: monitor.table(n) for n in names}, monitor.table("ad_blacklist"), f"{tmp_path}/once")
+    con = duck(folder)
+    assert_same(changes, con, oracle_queries()["ad_total_correction_job"])
+    for table, sql in (("ad_stat", "ad_city_daily_counts"), ("ad_province_top3", "province_top_ads"), ("ad_click_trend", "ad_minute_counts")):
+        columns = [c[0] for c in con.sql(oracle_queries()[sql]).description]
+        assert_same(spark.read.parquet(f"{tmp_path}/once/{table}").select(columns), con, oracle_queries()[sql])
+    again = remove_users({n: spark.read.parquet(f"{tmp_path}/once/{n}") for n in names}, monitor.table("ad_blacklist"), f"{tmp_path}/twice")
+    assert again.count() == 0
+
+
 def test_trend_view_is_last_hour_of_stored_trend(monitor):
     view = monitor.trend_view().collect()
     newest = max(dt.datetime.strptime(r.date, "%Y%m%d%H%M") for r in monitor.table("ad_click_trend").collect())
