@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK = 512
+HEADS = 32
+TURNS = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -60,3 +64,38 @@ def pairs_between_components(members: DataFrame, alike: Column) -> DataFrame:
     once = (F.col("i") < F.col("j")) | (F.col("x.key") < F.col("y.key"))
     return (x.join(y, ["bucket", "i", "j"]).filter(once & (F.col("x.component") != F.col("y.component")) & alike)
             .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct())
+
+
+def pairs_with_heads(members: DataFrame, alike: Column, turn: int) -> DataFrame:
+    """Like `pairs_between_components`, but each member meets only HEADS members of its bucket, others in each turn."""
+    row = F.struct(*[c for c in members.columns if c not in ("bucket", "size")])
+    drawn = members.select("bucket", F.xxhash64("key", F.lit(turn)).alias("draw"), row.alias("x"))
+    heads = drawn.groupBy("bucket", F.pmod("draw", F.lit(HEADS)).alias("slot")).agg(F.min(F.struct("draw", "x")).alias("head")).select("bucket", "head.x")
+    return (members.select("bucket", row.alias("y")).join(heads, "bucket").filter((F.col("x.component") != F.col("y.component")) & alike)
+            .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct())
+
+
+def connect_members(members: DataFrame, details: DataFrame, labels: DataFrame, alike: Column, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """labels (node, component) extended by every link between members (bucket, key) of one bucket.
+
+    `alike` compares the details (key, ...) of x and y, and `similar` keeps the
+    pairs that are links. As long as that connects many, members of large buckets
+    meet a few others only, so a large group of similar members has become one
+    component before all pairs that are left between components are compared.
+    """
+    def open_members() -> DataFrame:
+        return unsettled(members, labels).join(details, "key").checkpoint()
+
+    for turn in range(TURNS):
+        rest = open_members()
+        large = rest.filter(F.col("size") > 4 * HEADS)
+        links = similar(pairs_with_heads(large, alike, turn)).checkpoint()
+        found = links.count()
+        if found:
+            labels = connected_components(links.union(labels.select("node", "component")))
+        if found * 10 <= large.select("key").distinct().count():
+            break
+    else:
+        rest = open_members()
+    links = similar(pairs_between_components(rest, alike)).checkpoint()
+    return labels if links.isEmpty() else connected_components(links.union(labels.select("node", "component")))

@@ -7,25 +7,32 @@ number of differing elements grows with it, and small sets use subsets of two
 out of three partitions, which hold more elements each. Of its signatures a set
 keeps the heaviest, just enough that one shared signature is always left.
 
-Each set is first compared with one other of every signature it has. Where a
-signature still holds unconnected sets, all of those are compared. Small sketches
-rule out most pairs before any sets are fetched.
+A first pass over the texts marks the signatures that occur more than once, so
+that the others are never written. Each set is then compared with one other of
+every signature it has. Where a signature still holds unconnected sets, they are
+compared with a few more, and at last with each other. Small sketches rule out
+most pairs before any sets are fetched.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.llm.components import connected_components, pairs_between_components, unsettled
+from clickpath.llm.components import connect_members, connected_components
 from clickpath.llm.text import WordHasher, chunks, mix, ngrams
+from clickpath.session import work_dir
 
 GROWTH = 1.5
 TRIPLES_UP_TO = 16
+# Signatures are told apart by 32 bits while repeated ones are looked for: slices times places in each.
+SLICES, PLACES = 1 << 10, 1 << 22
+HELD = 1 << 22
 
 
 class PartEnum:
@@ -83,33 +90,111 @@ def shingle_sets(texts: list[bytes], words: int, hasher: WordHasher) -> list[np.
     return [np.unique(ngrams(hashes[a:b], words)) for a, b in zip(bounds[:-1], bounds[1:])]
 
 
+def digest(elements: np.ndarray) -> int | None:
+    """Key by which equal sets are told; null for the empty one."""
+    return int(mix(mix(elements).sum(keepdims=True) + np.uint64(len(elements))).view(np.int64)[0]) if len(elements) else None
+
+
+def _signed(batch: pa.RecordBatch, words: int, hasher: WordHasher, sign: PartEnum) -> Iterator[tuple[int, list[np.ndarray], list[np.ndarray]]]:
+    """(index of the first text, sets, their signatures) for about a megabyte of a batch's texts at a time."""
+    for first, part in chunks(batch["text"].to_pylist()):
+        sets = shingle_sets(part, words, hasher)
+        yield first, sets, [sign(s) if len(s) else s for s in sets]
+
+
+def _repeated_signatures(docs: DataFrame, words: int, percent: int) -> np.ndarray:
+    """Bit map of 16 MB: bit s >> 37 is set for every signature s that more than one row of docs (text) has.
+
+    Of each signature only 32 bits travel, packed by slice of their range and at
+    most twice a task. Other signatures can fall on the same bits, the more of
+    them the larger the corpus; the map then rules out fewer, but never a repeated one.
+    """
+    def pack(held: list[np.ndarray]) -> pa.RecordBatch:
+        top = np.sort((np.concatenate(held) >> np.uint64(32)).astype(np.uint32))
+        top = top[np.concatenate((np.ones(min(2, len(top)), bool), top[2:] != top[:-2]))]
+        ends = np.searchsorted(top, np.arange(1, SLICES + 1, dtype=np.uint64) * PLACES)
+        low = (top & np.uint32(PLACES - 1)).view(np.uint8).reshape(-1, 4)[:, :3]
+        found = [(i, low[a:b].tobytes()) for i, (a, b) in enumerate(zip([0, *ends[:-1]], ends)) if a < b]
+        return pa.RecordBatch.from_arrays([pa.array([i for i, _ in found], pa.int32()), pa.array([v for _, v in found], pa.binary())], ["slice", "places"])
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, sign, held, size = WordHasher(), PartEnum(percent), [], 0
+        for batch in batches:
+            for _, _, signatures in _signed(batch, words, hasher, sign):
+                held += signatures
+                size += sum(map(len, signatures))
+                if size > HELD:
+                    yield pack(held)
+                    held, size = [], 0
+        if size:
+            yield pack(held)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, bits, now = np.zeros(PLACES, np.uint8), np.zeros(PLACES >> 5, bool), None
+
+        def done() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([now], pa.int32()), pa.array([np.packbits(bits).tobytes()], pa.binary())], ["slice", "bits"])
+
+        for batch in batches:
+            for i, places in zip(batch["slice"].to_pylist(), batch["places"].to_pylist()):
+                if i != now:
+                    if now is not None:
+                        yield done()
+                    now = i
+                    seen[:], bits[:] = 0, False
+                wide = np.zeros((len(places) // 3, 4), np.uint8)
+                wide[:, :3] = np.frombuffer(places, np.uint8).reshape(-1, 3)
+                place = wide.view(np.uint32).ravel()
+                again = np.concatenate((place[1:][place[1:] == place[:-1]], place[seen[place] > 0]))
+                bits[again >> 5] = True
+                seen[place] = 1
+        if now is not None:
+            yield done()
+
+    sent = docs.select("text").mapInArrow(send, "slice int, places binary")
+    counted = sent.repartition("slice").sortWithinPartitions("slice").mapInArrow(count, "slice int, bits binary")
+    bits = np.zeros((SLICES, PLACES >> 8), np.uint8)
+    for row in counted.collect():
+        bits[row["slice"]] = np.frombuffer(row["bits"], np.uint8)
+    return bits.ravel()
+
+
 def _sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """(id, n, key, signatures): size and digest of each document's set; no signatures for empty sets."""
+    """(id, n, key, signatures, sketch): size and digest of each document's set, and its signatures that other documents may have.
+
+    Only sets with such signatures have a sketch: 512 bits that say whether an
+    odd number of elements falls there.
+    """
+    repeated = docs.sparkSession.sparkContext.broadcast(_repeated_signatures(docs, words, percent))
+
+    def sketch(s: np.ndarray) -> np.ndarray:
+        odd = np.bincount((mix(s) >> np.uint64(55)).astype(np.int64), minlength=512) % 2
+        return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, sign = WordHasher(), PartEnum(percent)
+        hasher, sign, bits = WordHasher(), PartEnum(percent), repeated.value
         for batch in batches:
-            sets = [s for _, part in chunks(batch["text"].to_pylist()) for s in shingle_sets(part, words, hasher)]
-            keys = [int(mix(mix(s).sum(keepdims=True) + np.uint64(len(s))).view(np.int64)[0]) if len(s) else None for s in sets]
-            found = [sign(s).view(np.int64) if len(s) else [] for s in sets]
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(map(len, sets), pa.int64()), pa.array(keys, pa.int64()),
-                                              pa.array(found, pa.list_(pa.int64()))], ["id", "n", "key", "signatures"])
+            for first, sets, signatures in _signed(batch, words, hasher, sign):
+                places = [s >> np.uint64(37) for s in signatures]
+                kept = [s[(bits[at >> np.uint64(3)] << (at & np.uint64(7)).astype(np.uint8) & 128) > 0].view(np.int64) for s, at in zip(signatures, places)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch["id"][first : first + len(sets)], pa.array(map(len, sets), pa.int64()), pa.array(map(digest, sets), pa.int64()), pa.array(kept, pa.list_(pa.int64())),
+                     pa.array([sketch(s) if len(k) else None for s, k in zip(sets, kept)], pa.list_(pa.int64()))],
+                    ["id", "n", "key", "signatures", "sketch"])
 
-    return docs.mapInArrow(run, "id long, n long, key long, signatures array<long>")
+    return docs.mapInArrow(run, "id long, n long, key long, signatures array<long>, sketch array<long>")
 
 
-def _hashes(docs: DataFrame, words: int) -> DataFrame:
-    """(key, n, hashes, sketch) for docs (key, text): each set, and 512 bits that say whether an odd number of its elements falls there."""
+def _elements(docs: DataFrame, words: int) -> DataFrame:
+    """(key, hashes) of the sets of docs (text)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
-            sets = [s for _, part in chunks(batch["text"].to_pylist()) for s in shingle_sets(part, words, hasher)]
-            odd = [np.bincount((mix(s) >> np.uint64(55)).astype(np.int64), minlength=512) % 2 for s in sets]
-            yield pa.RecordBatch.from_arrays(
-                [batch["key"], pa.array(map(len, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary()),
-                 pa.array([np.packbits(o.astype(np.uint8)).view(np.int64) for o in odd], pa.list_(pa.int64()))],
-                ["key", "n", "hashes", "sketch"])
+            for _, part in chunks(batch["text"].to_pylist()):
+                sets = shingle_sets(part, words, hasher)
+                yield pa.RecordBatch.from_arrays([pa.array(map(digest, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["key", "hashes"])
 
-    return docs.mapInArrow(run, "key long, n long, hashes binary, sketch array<long>")
+    return docs.select("text").mapInArrow(run, "key long, hashes binary")
 
 
 def _may_be_similar(percent: int) -> F.Column:
@@ -118,8 +203,15 @@ def _may_be_similar(percent: int) -> F.Column:
     return differing * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent)
 
 
-def _similar(pairs: DataFrame, hashes: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of keys whose sets are similar enough, by comparing the sets."""
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """df, written and read again: Spark then knows its size, and shuffles the texts that it joins only if it is large."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _similar(pairs: DataFrame, first: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of keys whose sets are similar enough, by comparing the sets; `first` names a document (key, id) that has each."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -131,6 +223,8 @@ def _similar(pairs: DataFrame, hashes: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * shared >= percent * (len(both) - shared))
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    wanted = _written(first.join(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "key").select(F.col("id").alias("wanted")).distinct(), "wanted")
+    hashes = _elements(texts.join(wanted, F.col("id").eqNullSafe(F.col("wanted")), "left_semi"), words).dropDuplicates(["key"])
     left = hashes.select(F.col("key").alias("a"), F.col("hashes").alias("x"))
     right = hashes.select(F.col("key").alias("b"), F.col("hashes").alias("y"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
@@ -143,28 +237,31 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     Jaccard similarity of at least `percent` / 100; a component is named for
     its smallest id. Words are lower-cased (A-Z). A text with fewer words is one
     shingle; a null, empty or blank text has none and is alone. Rows that
-    repeat an id get one row each. Equal sets are told by 64-bit digests.
+    repeat an id get one row each, and rows without an id are linked like others. Equal sets are told by 64-bit digests.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
     sets = _sets(texts, words, percent).checkpoint()
-    uses = sets.select("key", F.explode("signatures").alias("bucket"))
-    shared = (uses.groupBy("bucket").agg(F.min("key").alias("low"), F.max("key").alias("high"))
-              .filter("low <> high").select("bucket"))
-    members = uses.join(shared, "bucket").distinct().checkpoint()
-    first = sets.groupBy("key").agg(F.min("id").alias("id"))
-    wanted = first.join(members.select("key").distinct(), "key", "left_semi")
-    hashes = _hashes(texts.join(wanted, "id").select("key", "text"), words).dropDuplicates(["key"]).checkpoint()
-
-    sketched = members.join(hashes.select("key", "n", "sketch"), "key").checkpoint()
-    heads = sketched.groupBy("bucket").agg(F.min(F.struct("key", "n", "sketch")).alias("x"))
-    nearest = (sketched.select("bucket", F.struct("key", "n", "sketch").alias("y")).join(heads, "bucket")
-               .filter((F.col("x.key") < F.col("y.key")) & _may_be_similar(percent))
-               .select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct())
-    labels = connected_components(_similar(nearest, hashes, percent))
-    rest = pairs_between_components(unsettled(sketched, labels).checkpoint(), _may_be_similar(percent))
-    links = _similar(rest, hashes, percent).checkpoint()
-    if not links.isEmpty():
-        labels = connected_components(links.union(labels.select("node", "component")))
+    first = sets.groupBy("key").agg(F.min("id").alias("id")).checkpoint()
+    distinct = sets.filter("sketch is not null").drop("id").dropDuplicates(["key"]).checkpoint()
+    uses = distinct.select("key", F.explode("signatures").alias("bucket"))
+    heads = uses.groupBy("bucket").agg(F.min("key").alias("head"), F.max("key").alias("last")).filter("head <> last").drop("last")
+    members = uses.join(heads, "bucket").checkpoint()
+
+    sketches = distinct.select("key", "n", "sketch")
+    nearest = (members.filter("head <> key").select("head", "key").distinct()
+               .join(sketches.select(F.col("key").alias("head"), F.struct("key", "n", "sketch").alias("x")), "head")
+               .join(sketches.select("key", F.struct("key", "n", "sketch").alias("y")), "key")
+               .filter(_may_be_similar(percent)).select(F.col("head").alias("a"), F.col("key").alias("b")))
+
+    compared = []
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        fresh = _written(reduce(lambda left, old: left.join(old, ["a", "b"], "left_anti"), compared, pairs), "pairs")
+        compared.append(fresh)
+        return _similar(fresh, first, texts, words, percent)
+
+    labels = connected_components(similar(nearest))
+    labels = connect_members(members.select("bucket", "key"), sketches, labels, _may_be_similar(percent), similar)
     by_key = (first.join(labels.withColumnRenamed("node", "key"), "key", "left")
               .select("key", "id", F.coalesce("component", "key").alias("component")))
     names = by_key.groupBy("component").agg(F.min("id").alias("component_id"))

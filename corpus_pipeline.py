@@ -14,11 +14,18 @@ from clickpath.llm import exact_dedup, jaccard_join, mixing, packing, toxicity
 from clickpath.session import work_dir
 
 
+def _without(spark: SparkSession, docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """docs without the ids in `dropped`, which are written first: Spark then knows their size, and shuffles the texts only if they are many."""
+    path = work_dir(spark, "dropped")
+    dropped.select(F.col("doc_id").alias("__dropped")).distinct().write.parquet(path)
+    ids = spark.read.parquet(path)
+    return docs.join(ids, docs["doc_id"] == ids["__dropped"], "left_anti")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose likeliest severity grade is above 0; the grades learnt from are in `labels`."""
     found = toxicity.severity_of(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    toxic = found.filter("grade > 0").select(F.col("doc_id").alias("__toxic")).distinct()
-    return docs.join(toxic, docs["doc_id"] == toxic["__toxic"], "left_anti")
+    return _without(spark, docs, found.filter("grade > 0"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,8 +35,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of similar texts."""
-    near = jaccard_join.link_documents(docs).filter("doc_id <> component_id").select(F.col("doc_id").alias("__near")).distinct()
-    return docs.join(near, docs["doc_id"] == near["__near"], "left_anti")
+    return _without(spark, docs, jaccard_join.link_documents(docs).filter("doc_id <> component_id"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
