@@ -24,9 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.llm.components import connect_members, connected_components
+from clickpath.llm.components import connect_members, connected_components, written
 from clickpath.llm.text import WordHasher, chunks, mix, ngrams
-from clickpath.session import work_dir
 
 GROWTH = 1.5
 TRIPLES_UP_TO = 16
@@ -203,13 +202,6 @@ def _may_be_similar(percent: int) -> F.Column:
     return differing * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent)
 
 
-def _written(df: DataFrame, name: str) -> DataFrame:
-    """df, written and read again: Spark then knows its size, and shuffles the texts that it joins only if it is large."""
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _similar(pairs: DataFrame, first: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of keys whose sets are similar enough, by comparing the sets; `first` names a document (key, id) that has each."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,7 +215,7 @@ def _similar(pairs: DataFrame, first: DataFrame, texts: DataFrame, words: int, p
                 keep.append(100 * shared >= percent * (len(both) - shared))
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    wanted = _written(first.join(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "key").select(F.col("id").alias("wanted")).distinct(), "wanted")
+    wanted = written(first.join(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "key").select(F.col("id").alias("wanted")).distinct(), "wanted")
     hashes = _elements(texts.join(wanted, F.col("id").eqNullSafe(F.col("wanted")), "left_semi"), words).dropDuplicates(["key"])
     left = hashes.select(F.col("key").alias("a"), F.col("hashes").alias("x"))
     right = hashes.select(F.col("key").alias("b"), F.col("hashes").alias("y"))
@@ -256,7 +248,7 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     compared = []
 
     def similar(pairs: DataFrame) -> DataFrame:
-        fresh = _written(reduce(lambda left, old: left.join(old, ["a", "b"], "left_anti"), compared, pairs), "pairs")
+        fresh = written(reduce(lambda left, old: left.join(old, ["a", "b"], "left_anti"), compared, pairs), "pairs")
         compared.append(fresh)
         return _similar(fresh, first, texts, words, percent)
 

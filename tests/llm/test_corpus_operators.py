@@ -186,7 +186,7 @@ def test_all_links_among_edited_lines(spark):
             if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
                 low, high = sorted((name[a], name[b]))
                 name = [low if n == high else n for n in name]
-    rows = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string").select("line_id", F.encode("line", "UTF-16BE").alias("raw"))
+    rows = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
     got = {r.node: r.component for r in line_dedup.similar_lines(rows).collect()}
     assert {i: got.get(i, i) for i in range(60)} == dict(enumerate(name))
     assert 1 < len(set(name)) < 60
