@@ -7,20 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickpath.session import work_dir
-
 BLOCK = 512
 HEADS = 32
 TURNS = 4
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """df, written and read again: Spark then knows its size, and shuffles what it joins only if it is large."""
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of edges (a, b); a component is named for its smallest node.
 
