@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickpath.llm.components import connected_components, pairs_between_components, unsettled
-from clickpath.llm.fingerprints import Walker, decoded
-from clickpath.llm.text import mix
+from clickpath.llm.fingerprints import Lanes, Walker, decoded
+from clickpath.llm.text import mix, packed, unpacked
 
 WALKS, BANDS, ROWS = 6, 4, 10
 FILTER_BITS = 1 << 25
@@ -93,7 +93,8 @@ def _signed(texts: DataFrame) -> DataFrame:
             for part in decoded(batch["text"]):
                 sizes += map(len, part)
                 sketches += map(sketch, part)
-                buckets += [*np.concatenate([bands(walker(part), i) for i, walker in enumerate(walkers)], axis=1).view(np.int64)]
+                lanes = Lanes.of(part)
+                buckets += [*np.concatenate([bands(walker(lanes), i) for i, walker in enumerate(walkers)], axis=1).view(np.int64)]
             longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays([batch["id"], batch["key"], pa.array(sizes, pa.int64()), pa.array(sketches, longs), pa.array(buckets, longs)],
                                              ["id", "key", "n", "sketch", "buckets"])
@@ -124,13 +125,13 @@ def _similar(pairs: DataFrame, texts: DataFrame, first: DataFrame, percent: int)
         for batch in batches:
             keep = []
             for x, y in zip(batch["x"], batch["y"]):
-                one, two = (v.as_py().decode("utf-8", "replace") for v in (x, y))
+                one, two = (unpacked(v.as_py()).decode("utf-8", "replace") for v in (x, y))
                 keep.append(within(one, two, max(len(one), len(two)) * percent // 100))
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     pairs = pairs.checkpoint()
     keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(first, "key").checkpoint()
-    held = _only(texts, keys).join(keys, ["id", "key"]).select("key", "text")
+    held = _only(texts, keys).select("id", "key", packed("text").alias("text")).join(keys, ["id", "key"]).select("key", "text")
     left, right = held.select(F.col("key").alias("a"), F.col("text").alias("x")), held.select(F.col("key").alias("b"), F.col("text").alias("y"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
 

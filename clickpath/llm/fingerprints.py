@@ -10,6 +10,8 @@ texts of similar length share most steps.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +22,7 @@ from clickpath.llm.text import mix
 
 SAMPLES = 256
 LANE = 1 << 14
-CHUNK_CHARS = 1 << 23
-HASHED_CHARS = 1 << 18
+CHUNK_CHARS = 1 << 22
 END = 64
 
 
@@ -36,48 +37,68 @@ def _steps(seed: int = 5, most: int = 1 << 40) -> list[np.ndarray]:
     return out
 
 
+@cache
+def _kinds() -> np.ndarray:
+    """One of 64 kinds for every character, told by its hash."""
+    return (mix(np.arange(1, 0x110001, dtype=np.uint64)) >> np.uint64(58)).astype(np.uint8)
+
+
+class Lanes(NamedTuple):
+    """Texts laid out for walks of any number: lanes of at most LANE characters, each followed by END."""
+
+    sizes: np.ndarray  # characters of each text
+    first: np.ndarray  # each text's first lane
+    begin: np.ndarray  # where each lane begins in kinds
+    length: np.ndarray
+    kinds: np.ndarray
+
+    @classmethod
+    def of(cls, texts: list[str]) -> Lanes:
+        sizes = np.array([len(t) for t in texts], np.int64)
+        count = np.maximum((sizes + LANE - 1) // LANE, 1)
+        kinds = np.full(int(sizes.sum() + count.sum()), END, np.uint8)
+        begin, length, at = [], [], 0
+        for text in texts:
+            for a in range(0, max(len(text), 1), LANE):
+                part = np.frombuffer(text[a : a + LANE].encode("utf-32-le", "surrogatepass"), "<u4")
+                kinds[at : at + len(part)] = _kinds()[part]
+                begin.append(at)
+                length.append(len(part))
+                at += len(part) + 1
+        return cls(sizes, np.cumsum(count) - count, np.array(begin, np.int64), np.array(length, np.int64), kinds)
+
+
 class Walker:
     """Fingerprints of texts; the same for every task and run. Each number of `walk` gives walks with coins of their own."""
 
     def __init__(self, walk: int = 0):
         self.steps = _steps()
         coins = mix(np.arange(1, 2 * LANE + 1, dtype=np.uint64) + np.uint64(2 * LANE * walk))
-        moves = (coins[:, None] >> np.arange(64, dtype=np.uint64)) & np.uint64(1)
-        self.moves = np.concatenate((moves, np.zeros((2 * LANE, 1), np.uint64)), axis=1).astype(np.int32)
+        self.moves = np.zeros((2 * LANE, 65), np.uint8)  # none at END
+        for kind in range(64):
+            self.moves[:, kind] = (coins >> np.uint64(kind)) & np.uint64(1)
         symbols = mix(np.arange(65 * SAMPLES, dtype=np.uint64) + np.uint64(1 << 20)).reshape(SAMPLES, 65)
         self.symbols = np.frombuffer(b"0123456789abcdef", np.uint8)[(symbols >> np.uint64(60)).astype(np.intp)]
 
-    def __call__(self, texts: list[str]) -> list[str]:
-        """A text is walked in lanes of LANE characters, all lanes of all texts side by side."""
-        sizes = np.array([len(t) for t in texts], np.int64)
-        chars = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), "<u4")
-        kinds = np.full(len(chars) + 1, END, np.uint8)
-        for a in range(0, len(chars), HASHED_CHARS):  # a few at a time: hashes take eight bytes a character
-            part = chars[a : a + HASHED_CHARS]
-            kinds[a : a + len(part)] = mix(part.astype(np.uint64) + np.uint64(1)) >> np.uint64(58)
-        lanes = np.maximum((sizes + LANE - 1) // LANE, 1)
-        owner = np.repeat(np.arange(len(texts)), lanes)
-        first_lane = np.cumsum(lanes) - lanes
-        begin = (np.cumsum(sizes) - sizes)[owner] + (np.arange(len(owner)) - first_lane[owner]) * LANE
-        length = np.minimum((np.cumsum(sizes))[owner] - begin, LANE)
-        order = np.argsort(-length, kind="stable")
+    def __call__(self, lanes: Lanes) -> list[str]:
+        """All lanes of all texts are walked side by side."""
+        order = np.argsort(-lanes.length, kind="stable")
         rank = np.empty(len(order), np.int64)
         rank[order] = np.arange(len(order))
-        at, stop = begin[order], (begin + length)[order]
-        total = np.maximum(2 * length[order], 1)
+        here = lanes.begin[order]
+        total = np.maximum(2 * lanes.length[order], 1)
         active = np.searchsorted(-total, -np.arange(total[0]), side="left")
         offsets = np.cumsum(active) - active
         written = np.empty(int(active.sum()), np.uint8)
-        for t, n in enumerate(active.tolist()):
-            here = at[:n]
-            seen = np.where(here < stop[:n], kinds.take(here), END)
-            written[offsets[t] : offsets[t] + n] = seen
-            here += self.moves[t].take(seen)
-        out = np.empty((len(texts), SAMPLES), np.uint8)
-        spans = np.maximum(2 * sizes, 1)
+        for moves, start, n in zip(self.moves, offsets.tolist(), active.tolist()):
+            at, seen = here[:n], written[start : start + n]
+            lanes.kinds.take(at, out=seen, mode="clip")
+            at += moves.take(seen)
+        out = np.empty((len(lanes.sizes), SAMPLES), np.uint8)
+        spans = np.maximum(2 * lanes.sizes, 1)
         for k, steps in enumerate(self.steps):
             step = steps[np.searchsorted(steps, spans) - 1]
-            lane, t = first_lane + step // (2 * LANE), step % (2 * LANE)
+            lane, t = lanes.first + step // (2 * LANE), step % (2 * LANE)
             out[:, k] = self.symbols[k][written[offsets[t] + rank[lane]]]
         raw = out.tobytes().decode("ascii")
         return [raw[i : i + SAMPLES] for i in range(0, len(raw), SAMPLES)]
@@ -116,7 +137,7 @@ def add_fingerprints(df: DataFrame, **columns: str) -> DataFrame:
         for batch in batches:
             found = []
             for i in range(len(names)):
-                found.append(pa.array([x for part in decoded(batch[f"__text{i}"]) for x in walker(part)], pa.string()))
+                found.append(pa.array([x for part in decoded(batch[f"__text{i}"]) for x in walker(Lanes.of(part))], pa.string()))
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in held), *found], [*held, *names])
 
     return source.mapInArrow(run, schema)

@@ -6,9 +6,12 @@ goes through numpy in chunks of about a megabyte whatever the batch size.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 CHUNK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -17,6 +20,17 @@ _U64 = (1 << 64) - 1
 SPACE, WORD, MARK = 0, 1, 2
 
 
+def packed(column: str) -> Column:
+    """A text or binary column compressed, so that shuffles and checkpoints of whole texts stay small; null counts as empty."""
+    squeeze = F.pandas_udf(lambda texts: texts.map(lambda t: zlib.compress(t, 1)), "binary")
+    return squeeze(F.coalesce(F.col(column).cast("binary"), F.lit("").cast("binary")))
+
+
+def unpacked(value: bytes) -> bytes:
+    """The bytes of a packed text."""
+    return zlib.decompress(value)
+
+
 def byte_classes(split_marks: bool = False) -> np.ndarray:
     """Class of each byte: white space (0x20, 0x09-0x0D), word, or punctuation if told apart."""
     classes = np.full(256, WORD, np.uint8)

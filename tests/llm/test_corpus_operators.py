@@ -4,10 +4,12 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -266,6 +268,21 @@ def test_fingerprints_follow_edits(docs, empty):
     assert fingerprints.add_fingerprints(empty, print="text").count() == 0
 
 
+def test_walks_take_few_bytes_a_character():
+    """Walks over six million characters hold a part of them at a time, and few bytes for each."""
+    texts = pa.array([bytes([97 + i % 26]) * 4000 for i in range(1500)], pa.binary())
+    walker = fingerprints.Walker()
+    walker(fingerprints.Lanes.of(["a"]))
+    tracemalloc.start()
+    try:
+        prints = [p for part in fingerprints.decoded(texts) for p in walker(fingerprints.Lanes.of(part))]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(prints) == 1500 and prints[:26] == prints[-44:-18]
+    assert peak < 24_000_000
+
+
 def edits_between(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
