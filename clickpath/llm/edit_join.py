@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickpath.llm.components import connected_components, pairs_between_components, unsettled
-from clickpath.llm.fingerprints import Lanes, Walker, decoded
+from clickpath.llm.fingerprints import Lanes, Walker, by_length, decoded
 from clickpath.llm.text import mix, packed, unpacked
 
 WALKS, BANDS, ROWS = 6, 4, 10
@@ -23,12 +23,12 @@ FILTER_BITS = 1 << 25
 PAGE_BITS = 1 << 15
 
 
-def bands(prints: list[str], walk: int) -> np.ndarray:
-    """Hashes of the first BANDS runs of ROWS characters of each fingerprint."""
-    chars = np.frombuffer("".join(prints).encode("ascii"), np.uint8).reshape(len(prints), -1)[:, : BANDS * ROWS].reshape(len(prints), BANDS, ROWS)
-    out = np.broadcast_to(mix(np.arange(BANDS, dtype=np.uint64) + np.uint64(1 + BANDS * walk)), (len(prints), BANDS))
+def bands(chars: np.ndarray) -> np.ndarray:
+    """Hashes of the runs of ROWS characters, for characters by text, walk and sample; BANDS for each walk."""
+    runs = chars.reshape(len(chars), WALKS * BANDS, ROWS)
+    out = np.broadcast_to(mix(np.arange(1, WALKS * BANDS + 1, dtype=np.uint64)), runs.shape[:2])
     for i in range(ROWS):
-        out = mix(out + chars[:, :, i])
+        out = mix(out + runs[:, :, i])
     return out
 
 
@@ -87,16 +87,16 @@ def within(one: str, two: str, most: int) -> bool:
 def _signed(texts: DataFrame) -> DataFrame:
     """(id, key, n, sketch, buckets) for texts (id, key, text)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        walkers = [Walker(i) for i in range(WALKS)]
+        walker = Walker(WALKS, BANDS * ROWS)
         for batch in batches:
             sizes, sketches, buckets = [], [], []
-            for part in decoded(batch["text"]):
+            order = by_length(batch["text"])
+            for part in decoded(batch["text"], order):
                 sizes += map(len, part)
                 sketches += map(sketch, part)
-                lanes = Lanes.of(part)
-                buckets += [*np.concatenate([bands(walker(lanes), i) for i, walker in enumerate(walkers)], axis=1).view(np.int64)]
-            longs = pa.list_(pa.int64())
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["key"], pa.array(sizes, pa.int64()), pa.array(sketches, longs), pa.array(buckets, longs)],
+                buckets += [*bands(walker.characters(Lanes.of(part))).view(np.int64)]
+            longs, rows = pa.list_(pa.int64()), pa.array(order)
+            yield pa.RecordBatch.from_arrays([batch["id"].take(rows), batch["key"].take(rows), pa.array(sizes, pa.int64()), pa.array(sketches, longs), pa.array(buckets, longs)],
                                              ["id", "key", "n", "sketch", "buckets"])
 
     return texts.mapInArrow(run, "id long, key long, n long, sketch array<long>, buckets array<long>")

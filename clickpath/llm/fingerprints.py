@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,46 +70,73 @@ class Lanes(NamedTuple):
 
 
 class Walker:
-    """Fingerprints of texts; the same for every task and run. Each number of `walk` gives walks with coins of their own."""
+    """Fingerprints of texts; the same for every task and run. Each of `walks` walks has coins of its own and takes the first `samples` samples."""
 
-    def __init__(self, walk: int = 0):
-        self.steps = _steps()
-        coins = mix(np.arange(1, 2 * LANE + 1, dtype=np.uint64) + np.uint64(2 * LANE * walk))
-        self.moves = np.zeros((2 * LANE, 65), np.uint8)  # none at END
+    def __init__(self, walks: int = 1, samples: int = SAMPLES):
+        self.walks, self.steps = walks, _steps()[:samples]
+        numbers = np.arange(1, 2 * LANE + 1, dtype=np.uint64)[:, None] + np.uint64(2 * LANE) * np.arange(walks, dtype=np.uint64)
+        coins = mix(numbers)
+        moves = np.zeros((2 * LANE, walks, 65), np.uint8)  # none at END
         for kind in range(64):
-            self.moves[:, kind] = (coins >> np.uint64(kind)) & np.uint64(1)
+            moves[:, :, kind] = (coins >> np.uint64(kind)) & np.uint64(1)
+        self.moves = moves.reshape(2 * LANE, -1)
         symbols = mix(np.arange(65 * SAMPLES, dtype=np.uint64) + np.uint64(1 << 20)).reshape(SAMPLES, 65)
         self.symbols = np.frombuffer(b"0123456789abcdef", np.uint8)[(symbols >> np.uint64(60)).astype(np.intp)]
 
-    def __call__(self, lanes: Lanes) -> list[str]:
-        """All lanes of all texts are walked side by side."""
+    def _sampled(self, lanes: Lanes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per sample, the lane and the step in it where each text is sampled."""
+        spans = np.maximum(2 * lanes.sizes, 1)
+        for steps in self.steps:
+            step = steps[np.searchsorted(steps, spans) - 1]
+            yield lanes.first + step // (2 * LANE), step % (2 * LANE)
+
+    def characters(self, lanes: Lanes) -> np.ndarray:
+        """The sampled characters by text, walk and sample.
+
+        All lanes of all texts go all walks side by side. What they pass is
+        written down only at steps where some text is sampled.
+        """
         order = np.argsort(-lanes.length, kind="stable")
         rank = np.empty(len(order), np.int64)
         rank[order] = np.arange(len(order))
-        here = lanes.begin[order]
+        here = np.repeat(lanes.begin[order], self.walks)
+        coins_of = np.tile(65 * np.arange(self.walks), len(order))
         total = np.maximum(2 * lanes.length[order], 1)
-        active = np.searchsorted(-total, -np.arange(total[0]), side="left")
-        offsets = np.cumsum(active) - active
-        written = np.empty(int(active.sum()), np.uint8)
-        for moves, start, n in zip(self.moves, offsets.tolist(), active.tolist()):
-            at, seen = here[:n], written[start : start + n]
-            lanes.kinds.take(at, out=seen, mode="clip")
-            at += moves.take(seen)
-        out = np.empty((len(lanes.sizes), SAMPLES), np.uint8)
-        spans = np.maximum(2 * lanes.sizes, 1)
-        for k, steps in enumerate(self.steps):
-            step = steps[np.searchsorted(steps, spans) - 1]
-            lane, t = lanes.first + step // (2 * LANE), step % (2 * LANE)
-            out[:, k] = self.symbols[k][written[offsets[t] + rank[lane]]]
-        raw = out.tobytes().decode("ascii")
-        return [raw[i : i + SAMPLES] for i in range(0, len(raw), SAMPLES)]
+        active = self.walks * np.searchsorted(-total, -np.arange(total[0]), side="left")
+        kept = np.zeros(len(active), bool)
+        for _, t in self._sampled(lanes):
+            kept[t] = True
+        sizes = np.where(kept, active, 0)
+        offsets = np.cumsum(sizes) - sizes
+        written = np.empty(int(sizes.sum()), np.uint8)
+        for moves, start, n, keep in zip(self.moves, offsets.tolist(), active.tolist(), kept.tolist()):
+            at = here[:n]
+            seen = lanes.kinds.take(at, mode="clip")
+            if keep:
+                written[start : start + n] = seen
+            at += moves.take(seen + coins_of[:n], mode="clip")
+        out = np.empty((len(lanes.sizes), self.walks, len(self.steps)), np.uint8)
+        for k, (lane, t) in enumerate(self._sampled(lanes)):
+            places = (offsets[t] + self.walks * rank[lane])[:, None] + np.arange(self.walks)
+            out[:, :, k] = self.symbols[k][written[places]]
+        return out
+
+    def __call__(self, lanes: Lanes) -> list[str]:
+        """The fingerprints of the first walk."""
+        raw = self.characters(lanes)[:, 0].tobytes().decode("ascii")
+        return [raw[i : i + len(self.steps)] for i in range(0, len(raw), len(self.steps))]
+
+
+def by_length(column: pa.Array) -> np.ndarray:
+    """The rows of a binary column, shortest first: texts of like length walk together, so few steps are taken for a few long ones alone."""
+    return np.argsort(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False), kind="stable")
 
 
-def decoded(column: pa.Array) -> Iterator[list[str]]:
-    """The texts of a binary column in runs of about CHUNK_CHARS characters; null counts as empty."""
+def decoded(column: pa.Array, order: np.ndarray | None = None) -> Iterator[list[str]]:
+    """The texts of a binary column, by row or in the given order of rows, in runs of about CHUNK_CHARS characters; null counts as empty."""
     part, size = [], 0
-    for value in column:
-        text = (value.as_py() or b"").decode("utf-8", "replace")
+    for row in range(len(column)) if order is None else order.tolist():
+        text = (column[row].as_py() or b"").decode("utf-8", "replace")
         if part and size + len(text) > CHUNK_CHARS:
             yield part
             part, size = [], 0
@@ -137,7 +165,10 @@ def add_fingerprints(df: DataFrame, **columns: str) -> DataFrame:
         for batch in batches:
             found = []
             for i in range(len(names)):
-                found.append(pa.array([x for part in decoded(batch[f"__text{i}"]) for x in walker(Lanes.of(part))], pa.string()))
+                texts = batch[f"__text{i}"]
+                order = by_length(texts)
+                prints = pa.array([x for part in decoded(texts, order) for x in walker(Lanes.of(part))], pa.string())
+                found.append(prints.take(pa.array(np.argsort(order))))
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in held), *found], [*held, *names])
 
     return source.mapInArrow(run, schema)

@@ -283,6 +283,36 @@ def test_walks_take_few_bytes_a_character():
     assert peak < 24_000_000
 
 
+def test_walks_side_by_side():
+    """Several walks at once write down no more than single ones, and each text keeps its own characters whatever it is walked with."""
+    texts = pa.array([bytes([97 + i % 26]) * (4000 if i % 3 else 40) for i in range(1500)] + [None, b""], pa.binary())
+    order = fingerprints.by_length(texts)
+    assert order[:2].tolist() == [1500, 1501] and sorted(order) == list(range(1502))
+    walker = fingerprints.Walker(6, 40)
+    part = next(fingerprints.decoded(texts, order))
+    lanes = fingerprints.Lanes.of(part)
+    tracemalloc.start()
+    try:
+        chars = walker.characters(lanes)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert chars.shape == (len(part), 6, 40) and peak < 2 * lanes.sizes.sum()
+    for i in (0, 1, 2, 600, len(part) - 1):
+        assert (walker.characters(fingerprints.Lanes.of([part[i]]))[0] == chars[i]).all()
+    mixed = walker.characters(fingerprints.Lanes.of(["The quick brown fox jumps over the lazy dog. " * 9]))[0]
+    assert len({walk.tobytes() for walk in mixed}) == 6
+
+
+def test_fingerprints_keep_their_rows(spark):
+    """Texts of mixed length, null and empty ones too, get the fingerprint that each has alone."""
+    texts = ["long " * 9000, None, "a", "b" * 300, "", "a", "Zürich " * 50]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    walker = fingerprints.Walker()
+    got = {r.doc_id: r.print for r in fingerprints.add_fingerprints(rows, print="text").collect()}
+    assert got == {i: walker(fingerprints.Lanes.of([t or ""]))[0] for i, t in enumerate(texts)}
+
+
 def edits_between(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
