@@ -43,43 +43,51 @@ def sketch(text: str) -> np.ndarray:
     return np.packbits((np.bincount(pairs.astype(np.int64), minlength=512) % 2).astype(np.uint8)).view(np.int64)
 
 
+def agreeing(one: str, x: int, two: str, y: int) -> int:
+    """How many characters of `one` from x on agree with those of `two` from y on."""
+    most, same, size = min(len(one) - x, len(two) - y), 0, 64
+    while same < most and one[x + same : x + min(same + size, most)] == two[y + same : y + min(same + size, most)]:
+        same, size = min(same + size, most), 2 * size
+    while size > 1:
+        size //= 2
+        upto = min(same + size, most)
+        if one[x + same : x + upto] == two[y + same : y + upto]:
+            same = upto
+    return same
+
+
 def within(one: str, two: str, most: int) -> bool:
     """Whether at most `most` characters inserted, removed or replaced turn one text into the other.
 
-    For each number of edits, finds how far they lead on every diagonal of the
+    For each number of edits, finds how far they lead on the diagonals of the
     table of both texts, so the work grows with the edits and not with the
-    product of the lengths.
+    product of the lengths. Diagonals from which the edits left cannot lead to
+    the end are passed over.
     """
     n, m = len(one), len(two)
-    if abs(n - m) > most:
+    gap = m - n
+    if abs(gap) > most:
         return False
     a, b = np.append(characters(one), np.uint32(0xFFFFFFFF)), np.append(characters(two), np.uint32(0xFFFFFFFE))
-    far = np.full(2 * most + 3, -2, np.int64)
-    far[most + 1] = 0
+    middle = most + 1
+    diagonals = np.arange(-middle, middle + 1)
+    ends = np.minimum(n, m - diagonals)
+    far = np.full(len(diagonals), -2, np.int64)
+    far[middle] = -1
     for edits in range(most + 1):
-        low, high = most + 1 - edits, most + 2 + edits
-        shift = np.arange(-edits, edits + 1)
-        at = far[low:high]
-        if edits:
-            at = np.maximum(np.maximum(at + 1, far[low - 1 : high - 1]), far[low + 1 : high + 1] + 1)
-        at = np.minimum(at, np.minimum(n, m - shift))
-        live = np.flatnonzero(at >= np.maximum(0, -shift))
-        for _ in range(8):
-            live = live[a[at[live]] == b[at[live] + shift[live]]]
-            at[live] += 1
-        for i in live:
-            size = 64
-            while True:
-                x, y = a[at[i] : at[i] + size], b[at[i] + shift[i] : at[i] + shift[i] + size]
-                same = x[: len(y)] == y[: len(x)]
-                if not same.all():
-                    at[i] += int(same.argmin())
-                    break
-                at[i] += len(same)
-                size *= 2
-        at[at < np.maximum(0, -shift)] = -2
+        low = middle + max(-edits, gap - most + edits, -n)
+        high = middle + min(edits, gap + most - edits, m) + 1
+        at = np.maximum(np.maximum(far[low:high] + 1, far[low - 1 : high - 1]), far[low + 1 : high + 1] + 1)
+        at = np.minimum(at, ends[low:high])
+        other = at + diagonals[low:high]
+        live = np.flatnonzero(a[at] == b[other])
+        at[live] += 1
+        other[live] += 1
+        live = live[a[at[live]] == b[other[live]]]
+        for i in live.tolist():
+            at[i] += agreeing(one, int(at[i]), two, int(other[i]))
         far[low:high] = at
-        if abs(m - n) <= edits and at[m - n + edits] >= n:
+        if far[middle + gap] >= n:
             return True
     return False
 

@@ -330,6 +330,17 @@ def test_few_edits_are_told_from_many():
         assert [edit_join.within(a, b, most) for most in range(9)] == [edits_between(a, b) <= most for most in range(9)]
 
 
+def test_edits_in_long_texts():
+    """Long equal runs, whole words replaced, and insertions that shift the rest, at the limit and one below it."""
+    draw = random.Random(9)
+    base = "".join(draw.choice("abcdefghij klmnop") for _ in range(3000))
+    for text, edits in ((base, 0), (base + "##", 2), ("##" + base[:-3], 5), (base[:900] + "######" + base[906:2000] + "#" + base[2000:], 7),
+                        ("".join("#" if i % 100 == 7 else c for i, c in enumerate(base)), 30)):
+        assert edit_join.within(base, text, edits) and edit_join.within(text, base, edits)
+        assert not edits or not (edit_join.within(base, text, edits - 1) or edit_join.within(text, base, edits - 1))
+    assert edit_join.agreeing("ab" * 500, 2, "ab" * 300 + "c", 0) == 600 and edit_join.agreeing("a", 1, "b", 0) == 0
+
+
 def test_documents_few_edits_apart(spark, docs, empty):
     """Texts made up for the test: copies of one with one more edit each, so that the ends are only linked through others."""
     draw = random.Random(8)
