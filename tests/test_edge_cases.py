@@ -299,3 +299,15 @@ def test_short_flow_task_gives_no_row(spark, scratch):
     folder = data_dir("sf0.001")
     assert jobs.page_conversion(spark, folder, scratch, task_id=7).count() == 0
     assert jobs.page_conversion(spark, folder, scratch, task_id=2).count() == 1
+
+
+def test_page_moves_count_visits_and_hops(spark):
+    """Copies, a null session, a session of one visit and one that spans slots; visits travel once, as moves, and not also as counts per slot."""
+    at = lambda s: dt.datetime(2024, 1, 1) + dt.timedelta(seconds=s)
+    rows = [("a", 1, 0), ("a", 1, 0), ("a", 2, 5), ("a", 1, 2000), ("b", 2, 0), (None, 2, 3), (None, 3, 4), ("c", 3, 1), ("c", 3, 1)]
+    df = spark.createDataFrame([(s, p, at(t)) for s, p, t in rows], "session_id string, page_id long, action_time timestamp")
+    moves = funnel.page_moves(df)
+    assert {(r.from_page, r.to_page): r.moves for r in moves.collect()} == {
+        (None, 1): 3, (None, 2): 2, (None, 3): 3, (1, 1): 1, (1, 2): 1, (2, 1): 1, (2, 3): 1, (3, 3): 1}
+    assert "seen" not in moves._jdf.queryExecution().optimizedPlan().toString()
+    assert funnel.page_moves(df.limit(0)).count() == 0
